@@ -1,0 +1,61 @@
+"""Streaming summaries for heavy hitters (Misra-Gries), merged across partitions.
+
+Spark has approximate distinct counts and quantiles built in, but no
+frequent-items aggregate a DataFrame user can read back. Each partition
+folds its rows, batch by batch, into a summary of at most ``counters``
+keys, in which every count is an undercount by at most n_p / (counters + 1)
+for the partition's n_p rows. Summaries are merged by summing per key
+(a small shuffle of at most ``counters`` rows per partition), so a merged
+count undercounts by at most N / (counters + 1). Work per batch is
+vectorised with pandas value counts; no row-at-a-time Python.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def misra_gries(df: DataFrame, key: str, counters: int = 2000) -> DataFrame:
+    """Per key, a count that undercounts the true count by at most N / (counters + 1).
+
+    Null keys are summarised like any other key. Returns (key, approx_count).
+    """
+    key_type = df.schema[key].dataType.simpleString()
+
+    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Defined inside so the task ships it by value, without importing this package.
+        def fold(summary: pd.Series, batch_counts: pd.Series) -> pd.Series:
+            merged = summary.add(batch_counts, fill_value=0)
+            if len(merged) > counters:
+                cut = merged.nlargest(counters + 1).iloc[-1]
+                merged = merged - cut
+                merged = merged[merged > 0]
+            return merged
+
+        summary = pd.Series(dtype="int64")
+        for batch in batches:
+            summary = fold(summary, batch[key].value_counts(dropna=False))
+        out = summary.rename_axis(key).reset_index(name="approx_count")
+        yield out.astype({"approx_count": "int64"})
+
+    partial = df.select(key).mapInPandas(summarise, f"{key} {key_type}, approx_count bigint")
+    return partial.groupBy(key).agg(F.sum("approx_count").cast("bigint").alias("approx_count"))
+
+
+def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, slack: float = 0.001) -> DataFrame:
+    """Keys holding at least ``share`` of the rows, with counts within ``slack`` N.
+
+    Counters are sized so the undercount stays below ``slack / 2`` of N;
+    a key is reported when its estimate reaches ``share - slack / 2`` of N,
+    so every key at or above ``share`` is reported and none below
+    ``share - slack``.
+    """
+    counters = int(2 / slack) + 1
+    summary = misra_gries(df, key, counters)
+    total = df.agg(F.count("*")).scalar()
+    threshold = F.lit(share - slack / 2) * total
+    return summary.where(F.col("approx_count") >= threshold).select(key, "approx_count")
