@@ -51,11 +51,13 @@ def passenger_count_whole(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None)).otherwise(F.round(c, 0)).try_cast("smallint")
 
 
-def trip_fact_columns(records: DataFrame, ride_id: Column | None = None) -> DataFrame:
+def trip_fact_columns(records: DataFrame, ride_id: Column | None = None,
+                      extra: list[str] | None = None) -> DataFrame:
     """Project staged trip records to trip fact columns, without filtering.
 
     Both times become instants read as New York wall clock; ``ride_id`` is
-    a per-write unique id unless the caller supplies one.
+    a per-write unique id unless the caller supplies one. ``extra`` columns
+    are carried along.
     """
     rid = ride_id if ride_id is not None else F.monotonically_increasing_id()
     return records.select(
@@ -69,6 +71,7 @@ def trip_fact_columns(records: DataFrame, ride_id: Column | None = None) -> Data
         F.col("DOLocationID").alias("drop_off_location_id"),
         F.col("fare_amount"),
         F.col("total_amount").alias("paid_amount"),
+        *(extra or []),
     )
 
 
