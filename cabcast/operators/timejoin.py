@@ -1,24 +1,31 @@
-"""Bucketed time joins: nearest, as-of (backward), band and trailing window.
+"""Time joins: nearest and as-of picks, band pairs and trailing windows.
 
 Spark has no as-of or range join; written as a theta predicate it plans as a
-nested-loop join that compares every left row with every right row. Here
-the right side (reports) is cut into time buckets as wide as the tolerance:
-
-1. each right row is copied into its own bucket and both neighbours, so
-   the bucket of a left time holds every right row within the tolerance;
-2. right rows are gathered per (keys, bucket) into candidate arrays of at
-   most ``chunk_rows`` elements (a dense bucket gets several chunks, so no
-   array grows with the data);
-3. left rows equi-join to their single bucket and pick from the array with
-   higher-order functions.
-
-The left side (trips, the large one) is never shuffled when the candidate
-side fits the broadcast budget, which is checked by counting it; beyond the
-budget both sides shuffle on (keys, bucket, salt), with the left side's hot
-buckets spread over ``salts`` tasks and the small right side replicated to
-each salt. A left row meets each right row once, so an exact hit is not
-doubled; ties are broken by a full ordering of the candidate fields, so the
-result does not depend on partitioning or input order.
+nested-loop join that compares every left row with every right row. Both
+mechanisms here turn it into an equi-join on a time bucket as wide as the
+tolerance, so each left row (a trip, the large side) meets only the right
+rows (reports) of its own bucket.
+
+Picking one right row per left row (``pick``): the right side is turned
+into non-overlapping intervals of left times, one per distinct right
+instant (the instant that wins every left time in it), copied to the few
+buckets they touch. A left row joins its bucket under ``lo <= t <= hi`` and
+meets at most one interval, so the join needs no ranking, no arrays and no
+aggregation, and runs in generated code.
+
+All pairs and windows (``band``, ``trailing``): each right row is copied
+into its own bucket and both neighbours and gathered per bucket into
+candidate arrays of at most ``chunk_rows`` elements (a dense bucket gets
+several chunks, so no array grows with the data); a left row filters its
+bucket's array.
+
+In both, the right side is counted first and broadcast only when the count
+is within budget, so the left side stays where it is; beyond the budget
+both sides shuffle on the bucket (band and trailing also spread hot buckets
+over ``salts`` tasks and replicate the right side to each salt), and
+adaptive execution splits skewed partitions. Ties are broken by a full
+order of the right fields, so results do not depend on partitioning or
+input order.
 """
 
 from __future__ import annotations
@@ -42,7 +49,6 @@ _CHUNK = "_chunk"
 _CANDS = "_cands"
 _SALT = "_salt"
 _LID = "_lid"
-_BEST = "_best"
 
 
 def _bucket_of(micros: Column, width: int) -> Column:
@@ -120,19 +126,49 @@ def attach(left: DataFrame, left_time: str, cands: Candidates, how: str = "inner
     return joined.drop(_BUCKET)
 
 
-def _ranked(cands: Candidates, key_expr, keep) -> Column:
-    """array_min over candidates passing ``keep``, ordered by ``key_expr`` then fields."""
-    def as_struct(c):
-        return F.struct(key_expr(c).alias("_key"), c[_T].alias(_T),
-                        *[c[f].alias(f) for f in cands.fields])
-    return F.array_min(F.transform(F.filter(F.col(_CANDS), keep), as_struct))
+def _winning_intervals(right: DataFrame, time_col: str, fields: list[str],
+                       tolerance_seconds: int, direction: str, keys: list[str]) -> DataFrame:
+    """Per distinct right instant, the left times it wins: ``_lo`` to ``_hi`` micros.
+
+    Rows at one instant are first reduced to the smallest ``fields`` (the
+    tie rule among equal times). Each instant then needs only its nearest
+    neighbours within twice the tolerance, found from arrays of the
+    instants in its bucket and both neighbours (at most six hours of
+    distinct instants, so the arrays are bounded). For ``nearest`` an
+    instant wins from the midpoint after its predecessor to the midpoint
+    before its successor, the earlier instant taking an exact midpoint;
+    for ``backward`` it wins from itself until its successor. Either way
+    the interval is clipped to the tolerance, and the intervals of one key
+    never overlap.
+    """
+    tol = int(tolerance_seconds) * MICROS_PER_SECOND
+    width = 2 * tol
+    rows = (right.select(*keys, F.unix_micros(F.col(time_col)).alias(_T), *fields)
+            .where(F.col(_T).isNotNull()))
+    instants = rows.groupBy(*keys, _T).agg(F.min(F.struct(*fields)).alias("_w"))
+    home = _bucket_of(F.col(_T), width)
+    spread = instants.select(*keys, _T, F.explode(F.array(home - 1, home, home + 1)).alias(_BUCKET))
+    near = spread.groupBy(*keys, _BUCKET).agg(F.collect_set(_T).alias("_near"))
+    t = F.col(_T)
+    with_near = (instants.withColumn(_BUCKET, home)
+                 .join(near, on=[*keys, _BUCKET], how="inner"))
+    prev = F.array_max(F.filter("_near", lambda x: x < t))
+    nxt = F.array_min(F.filter("_near", lambda x: x > t))
+    if direction == "nearest":
+        lo = F.greatest(t - tol, F.floor((prev + t) / 2).cast("bigint") + 1)
+        lo = F.coalesce(lo, t - tol)
+        hi = F.coalesce(F.least(t + tol, F.floor((t + nxt) / 2).cast("bigint")), t + tol)
+    else:
+        lo = t
+        hi = F.coalesce(F.least(t + tol, nxt - 1), t + tol)
+    return with_near.select(*keys, _T, lo.alias("_lo"), hi.alias("_hi"), "_w")
 
 
 def pick(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
          fields: list[str], tolerance_seconds: int, direction: str = "nearest",
          how: str = "inner", keys: list[str] | None = None,
-         broadcast_elements: int = DEFAULT_BROADCAST_ELEMENTS,
-         chunk_rows: int = DEFAULT_CHUNK_ROWS, matched_col: str | None = None) -> DataFrame:
+         broadcast_rows: int = DEFAULT_BROADCAST_ELEMENTS,
+         matched_col: str | None = None) -> DataFrame:
     """Each left row with the one right row chosen for it.
 
     ``direction="nearest"``: the right row closest in time within the
@@ -141,35 +177,33 @@ def pick(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
     earlier time, then to the smallest ``fields`` in their order. With
     ``how="left"`` unmatched left rows keep nulls and ``matched_col`` says
     which rows found one. Returns the left columns followed by ``fields``.
+
+    The right side becomes non-overlapping winning intervals, copied to
+    every tolerance-wide bucket they touch (at most three). A left row
+    joins on its bucket with ``_lo <= time <= _hi``, so it meets at most one
+    interval: no arrays, no ranking and no aggregation on the left side,
+    whose rows stay where they are when the interval table is broadcast.
     """
     if direction not in ("nearest", "backward"):
         raise ValueError(f"unknown direction {direction!r}")
+    keys = keys or []
     tol = int(tolerance_seconds) * MICROS_PER_SECOND
-    cands = gather_candidates(right, right_time, fields, tolerance_seconds, keys, chunk_rows)
-    several = cands.max_chunks > 1
-    joined = attach(left, left_time, cands, how=how, broadcast_elements=broadcast_elements,
-                    need_row_id=several)
-    lt = F.col(_LT)
-    if direction == "nearest":
-        best = _ranked(cands, lambda c: F.abs(c[_T] - lt),
-                       lambda c: F.abs(c[_T] - lt) <= tol)
-    else:
-        best = _ranked(cands, lambda c: lt - c[_T],
-                       lambda c: (c[_T] <= lt) & (lt - c[_T] <= tol))
-    left_cols = [c for c in left.columns]
-    with_best = joined.withColumn(_BEST, best)
-    if several:
-        with_best = (with_best.groupBy(_LID)
-                     .agg(F.first(F.struct(*left_cols)).alias("_left"),
-                          F.min(_BEST).alias(_BEST))
-                     .select("_left.*", _BEST))
-    out = with_best
-    if how == "inner":
-        out = out.where(F.col(_BEST).isNotNull())
-    cols = [F.col(c) for c in left_cols] + [F.col(_BEST)[f].alias(f) for f in fields]
+    intervals = _winning_intervals(right, right_time, fields, tolerance_seconds, direction, keys)
+    table = (intervals
+             .select(*keys, "_lo", "_hi", "_w", F.explode(F.sequence(
+                 _bucket_of(F.col("_lo"), tol), _bucket_of(F.col("_hi"), tol))).alias(_BUCKET))
+             .persist())
+    size = table.count()
+    l = left.withColumn(_LT, F.unix_micros(F.col(left_time)))
+    l = l.withColumn(_BUCKET, _bucket_of(F.col(_LT), tol))
+    r = F.broadcast(table) if size <= broadcast_rows else table
+    cond = [l[_BUCKET] == r[_BUCKET], l[_LT] >= r["_lo"], l[_LT] <= r["_hi"]]
+    cond += [l[k] == r[k] for k in keys]
+    joined = l.join(r, on=cond, how=how)
+    cols = [l[c] for c in left.columns] + [r["_w"][f].alias(f) for f in fields]
     if matched_col:
-        cols.append(F.col(_BEST).isNotNull().alias(matched_col))
-    return out.select(*cols)
+        cols.append(r["_w"].isNotNull().alias(matched_col))
+    return joined.select(*cols)
 
 
 def band(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
