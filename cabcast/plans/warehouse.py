@@ -51,6 +51,13 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.name(table))
 
     def read(self, table: str) -> DataFrame:
+        """The table as stored now.
+
+        The file listing is refreshed first: streaming micro-batches write
+        through a session of their own, whose writes the listing cached by
+        this session would not see.
+        """
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def drop(self, tables: list[str] | None = None) -> None:
@@ -85,13 +92,22 @@ class Warehouse:
         if sort_by:
             keys = [*partition_by, *sort_by]
             out = out.repartitionByRange(*keys).sortWithinPartitions(*keys)
+        # The writing session is the frame's own (a micro-batch has one of its own).
+        session = out.sparkSession
         key = "spark.sql.sources.partitionOverwriteMode"
-        before = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        before = session.conf.get(key)
+        session.conf.set(key, "dynamic")
         try:
             out.write.mode("overwrite").insertInto(self.name(table))
         finally:
-            self.spark.conf.set(key, before)
+            session.conf.set(key, before)
+
+    def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
+        """Append rows; create the table on first use."""
+        if not self.exists(table):
+            self.replace(table, df, partition_by)
+            return
+        df.select(*self.read(table).columns).write.mode("append").insertInto(self.name(table))
 
     def register_view(self, df: DataFrame) -> DataFrame:
         """Register the trip-weather view: a named plan over the facts, not stored rows."""
