@@ -230,34 +230,55 @@ def band(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
 
 def trailing(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
              value: str, window_seconds: int, keys: list[str] | None = None,
-             broadcast_elements: int = DEFAULT_BROADCAST_ELEMENTS,
-             chunk_rows: int = DEFAULT_CHUNK_ROWS) -> DataFrame:
+             broadcast_rows: int = DEFAULT_BROADCAST_ELEMENTS) -> DataFrame:
     """Per left row, right rows with time in (left time - window, left time].
 
     Adds ``max_value`` (largest ``value``, null if none) and
     ``distinct_times`` (number of distinct right times). Every left row is
     kept.
+
+    The window's contents change only at a right time ``w`` (it enters) and
+    at ``w + window`` (it leaves). Between consecutive such breakpoints the
+    aggregate is constant, so the right side is turned into one segment per
+    breakpoint with its aggregate, computed on the small side; a left row
+    then joins its bucket under a range condition and meets at most one
+    segment, like ``pick``. A breakpoint with no successor within the window
+    starts an empty stretch, which left rows meet as no segment at all.
     """
+    keys = keys or []
     win = int(window_seconds) * MICROS_PER_SECOND
-    cands = gather_candidates(right, right_time, [value], window_seconds, keys, chunk_rows)
-    several = cands.max_chunks > 1
-    joined = attach(left, left_time, cands, how="left", broadcast_elements=broadcast_elements,
-                    need_row_id=several)
-    lt = F.col(_LT)
-    inside = F.filter(F.col(_CANDS), lambda c: (c[_T] <= lt) & (c[_T] > lt - win))
-    if not several:
-        return joined.select(
-            *left.columns,
-            F.array_max(F.transform(inside, lambda c: c[value])).alias("max_value"),
-            F.coalesce(F.size(F.array_distinct(F.transform(inside, lambda c: c[_T]))),
-                       F.lit(0)).cast("bigint").alias("distinct_times"))
-    exploded = joined.select(_LID, F.struct(*left.columns).alias("_left"),
-                             F.explode_outer(inside).alias("_c"))
-    return (exploded.groupBy(_LID)
-            .agg(F.first("_left").alias("_left"),
-                 F.max(F.col("_c")[value]).alias("max_value"),
-                 F.count_distinct(F.col("_c")[_T]).alias("distinct_times"))
-            .select("_left.*", "max_value", "distinct_times"))
+    r = (right.select(*keys, F.unix_micros(F.col(right_time)).alias(_T), F.col(value).alias("_v"))
+         .where(F.col(_T).isNotNull()))
+    points = (r.select(*keys, F.col(_T).alias("_p"))
+              .unionByName(r.select(*keys, (F.col(_T) + win).alias("_p"))).distinct())
+    home = _bucket_of(F.col("_p"), win)
+    ahead = (points.select(*keys, "_p", F.explode(F.array(home - 1, home)).alias(_BUCKET))
+             .groupBy(*keys, _BUCKET).agg(F.collect_set("_p").alias("_ahead")))
+    p = F.col("_p")
+    nxt = F.array_min(F.filter("_ahead", lambda x: (x > p) & (x <= p + win)))
+    segments = (points.withColumn(_BUCKET, home).join(ahead, on=[*keys, _BUCKET])
+                .select(*keys, "_p", F.coalesce(nxt, p + win).alias("_q")))
+    spread = r.select(*keys, _T, "_v", F.explode(F.array(
+        _bucket_of(F.col(_T), win), _bucket_of(F.col(_T), win) + 1)).alias(_BUCKET))
+    seg = segments.withColumn(_BUCKET, _bucket_of(F.col("_p"), win)).alias("s")
+    inside = seg.join(spread.alias("w"), on=[*keys, _BUCKET]).where(
+        (F.col("w._t") <= F.col("s._p")) & (F.col("w._t") + win > F.col("s._p")))
+    stats = inside.groupBy(*[F.col(f"s.{k}") for k in keys], F.col("s._p"), F.col("s._q")).agg(
+        F.max("w._v").alias("_max"), F.count_distinct("w._t").alias("_n"))
+    table = (stats.select(*keys, F.col("_p").alias("_lo"), (F.col("_q") - 1).alias("_hi"),
+                          "_max", "_n", F.explode(F.sequence(
+                              _bucket_of(F.col("_p"), win), _bucket_of(F.col("_q") - 1, win)))
+                          .alias(_BUCKET))
+             .persist())
+    size = table.count()
+    l = left.withColumn(_LT, F.unix_micros(F.col(left_time)))
+    l = l.withColumn(_BUCKET, _bucket_of(F.col(_LT), win))
+    t = F.broadcast(table) if size <= broadcast_rows else table
+    cond = [l[_BUCKET] == t[_BUCKET], l[_LT] >= t["_lo"], l[_LT] <= t["_hi"]]
+    cond += [l[k] == t[k] for k in keys]
+    joined = l.join(t, on=cond, how="left")
+    return joined.select(*[l[c] for c in left.columns], t["_max"].alias("max_value"),
+                         F.coalesce(t["_n"], F.lit(0)).cast("bigint").alias("distinct_times"))
 
 
 def nearest_gap(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,

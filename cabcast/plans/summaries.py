@@ -41,7 +41,7 @@ def top_pickup_zones(trips: DataFrame, k: int = 10) -> DataFrame:
     """
     per_zone = trips.groupBy(F.col("PULocationID").alias("pickup_location_id")).agg(
         F.count("*").alias("trips"))
-    total = trips.agg(F.count("*")).scalar()
+    total = per_zone.agg(F.sum("trips")).scalar()
     top = per_zone.orderBy(F.desc("trips"), F.asc_nulls_last("pickup_location_id")).limit(k)
     rank = Window.orderBy(F.desc("trips"), F.asc_nulls_last("pickup_location_id"))
     return top.select(F.row_number().over(rank).cast("int").alias("rank"), "pickup_location_id",

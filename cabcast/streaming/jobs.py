@@ -14,7 +14,7 @@ import datetime as dt
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -155,33 +155,46 @@ def monitor_batch(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id: i
     """Per UTC delivery hour of a batch: records, repeats, bad amounts, unknown zones, late.
 
     A row repeats if its record arrived in an earlier batch, or earlier in
-    this one. Results and the ids seen are stored per batch id, so a
-    replayed batch replaces its own rows.
+    this one. Repeats come from two aggregates that combine on the map side
+    (rows per record and hour, first delivery per record), so a record
+    delivered very many times never gathers its copies in one task.
+    Results and the ids seen are stored per batch id, so a replayed batch
+    replaces its own rows.
     """
     ids = F.broadcast(zones.select(F.col("location_id").alias("_zid")).distinct())
     rows = batch.withColumn("delivery_hour", F.date_trunc("hour", "delivered_at"))
-    if wh.exists("monitor_seen"):
-        before = (wh.read("monitor_seen").where(F.col("batch_id") < batch_id)
-                  .select("record_id").distinct().withColumn("_seen", F.lit(True)))
-        rows = rows.join(before, "record_id", "left")
-    else:
-        rows = rows.withColumn("_seen", F.lit(None).cast("boolean"))
-    first = Window.partitionBy("record_id").orderBy("delivered_at")
-    rows = rows.withColumn("_copy", F.row_number().over(first))
-    rows = (rows.join(ids.withColumnRenamed("_zid", "_pu"),
-                      F.col("PULocationID") == F.col("_pu"), "left")
-            .join(ids.withColumnRenamed("_zid", "_do"), F.col("DOLocationID") == F.col("_do"), "left"))
+    rows = (rows.join(ids.withColumnRenamed("_zid", "_pu"), F.col("PULocationID") == F.col("_pu"),
+                      "left")
+            .join(ids.withColumnRenamed("_zid", "_do"), F.col("DOLocationID") == F.col("_do"),
+                  "left"))
     late = (F.unix_micros("delivered_at") - F.unix_micros(local_to_instant(
         F.col("tpep_pickup_datetime")))) > F.lit(int(late_after.total_seconds()) * 1_000_000)
     hourly = rows.groupBy("delivery_hour").agg(
         F.count("*").alias("records"),
-        F.count_if(F.coalesce(F.col("_seen"), F.lit(False)) | (F.col("_copy") > 1)).alias("repeats"),
         F.count_if(model.amounts_suspect()).alias("negative_amount"),
         F.count_if(F.col("fare_amount").isNull() | F.col("total_amount").isNull())
         .alias("missing_amount"),
         F.count_if(F.col("_pu").isNull() | F.col("_do").isNull()).alias("unknown_zone"),
         F.count_if(late).alias("late"))
-    wh.replace_partitions("monitor_hourly", hourly.withColumn("batch_id", F.lit(batch_id)),
+
+    per_hour = rows.groupBy("record_id", "delivery_hour").agg(F.count("*").alias("_n"))
+    first = batch.groupBy("record_id").agg(
+        F.date_trunc("hour", F.min("delivered_at")).alias("_first_hour"))
+    if wh.exists("monitor_seen"):
+        before = (wh.read("monitor_seen").where(F.col("batch_id") < batch_id)
+                  .select("record_id").distinct().withColumn("_seen", F.lit(True)))
+        first = first.join(before, "record_id", "left")
+    else:
+        first = first.withColumn("_seen", F.lit(None).cast("boolean"))
+    first_copy = (F.col("delivery_hour") == F.col("_first_hour")) & F.col("_seen").isNull()
+    repeats = (per_hour.join(first, "record_id")
+               .select("delivery_hour",
+                       (F.col("_n") - F.when(first_copy, 1).otherwise(0)).alias("_r"))
+               .groupBy("delivery_hour").agg(F.sum("_r").alias("repeats")))
+    out = hourly.join(repeats, "delivery_hour", "left").select(
+        "delivery_hour", "records", F.coalesce("repeats", F.lit(0)).alias("repeats"),
+        "negative_amount", "missing_amount", "unknown_zone", "late")
+    wh.replace_partitions("monitor_hourly", out.withColumn("batch_id", F.lit(batch_id)),
                           ["batch_id"])
     seen = batch.select("record_id").distinct().withColumn("batch_id", F.lit(batch_id))
     wh.replace_partitions("monitor_seen", seen, ["batch_id"])

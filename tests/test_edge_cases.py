@@ -227,3 +227,16 @@ def test_zone_borough_normalised_and_anomalies(spark):
                       (3, "borough_variant"), (3, "null_field"), (3, "repeated_id"),
                       (4, "null_field")}
 
+
+
+def test_trailing_window_ends_and_repeats(spark):
+    prepare(spark)
+    pickup = 1610726400  # 2021-01-15 11:00 New York
+    reps = [report(pickup - 10800, 9.0), report(pickup - 10799, 0.2), report(pickup - 7200, 0.5),
+            report(pickup - 7200, 0.5), report(pickup, 0.1), report(pickup + 1, 7.0)]
+    w = payloads(spark, [("2021-01-15", "2021-01-16T06:00:00", reps)])
+    facts = model.trip_facts(trips(spark, [trip(1, "2021-01-15T11:00:00"),
+                                           trip(2, "2021-01-15T20:00:00")]))
+    got = {r["record_id"]: (r["max_precip_3h"], r["reports_3h"], r["wet_3h"]) for r in
+           matching.precipitation_last_3h(facts, model.weather_facts(w)).collect()}
+    assert got == {1: (0.5, 3, True), 2: (None, 0, None)}
