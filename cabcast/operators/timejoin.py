@@ -191,8 +191,7 @@ def pick(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
     intervals = _winning_intervals(right, right_time, fields, tolerance_seconds, direction, keys)
     table = (intervals
              .select(*keys, "_lo", "_hi", "_w", F.explode(F.sequence(
-                 _bucket_of(F.col("_lo"), tol), _bucket_of(F.col("_hi"), tol))).alias(_BUCKET))
-             .persist())
+                 _bucket_of(F.col("_lo"), tol), _bucket_of(F.col("_hi"), tol))).alias(_BUCKET)))
     size = table.count()
     l = left.withColumn(_LT, F.unix_micros(F.col(left_time)))
     l = l.withColumn(_BUCKET, _bucket_of(F.col(_LT), tol))
@@ -268,8 +267,7 @@ def trailing(left: DataFrame, right: DataFrame, *, left_time: str, right_time: s
     table = (stats.select(*keys, F.col("_p").alias("_lo"), (F.col("_q") - 1).alias("_hi"),
                           "_max", "_n", F.explode(F.sequence(
                               _bucket_of(F.col("_p"), win), _bucket_of(F.col("_q") - 1, win)))
-                          .alias(_BUCKET))
-             .persist())
+                          .alias(_BUCKET)))
     size = table.count()
     l = left.withColumn(_LT, F.unix_micros(F.col(left_time)))
     l = l.withColumn(_BUCKET, _bucket_of(F.col(_LT), win))
