@@ -35,4 +35,5 @@ def weather_columns_without_nulls(spark: SparkSession, data_dir: str) -> DataFra
 
 def explore_trip_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration notebook's trip profile as one long table."""
-    return profile.explore_trips(Inputs(spark, data_dir).records)
+    inputs = Inputs(spark, data_dir)
+    return profile.explore_trips(inputs.records, inputs.zones, inputs.payloads)

@@ -44,12 +44,15 @@ def weather_columns_without_nulls(payloads: DataFrame) -> DataFrame:
             .select("column_name", F.col("position").cast("int")))
 
 
-def explore_trips(records: DataFrame) -> DataFrame:
+def explore_trips(records: DataFrame, zones: DataFrame | None = None,
+                  payloads: DataFrame | None = None) -> DataFrame:
     """The exploration notebook as one long table of (section, column_name, statistic, value).
 
     Sections: non-null counts of every column, the description of all trips
     and of the negative-amount trips, the number of trips without a
-    passenger count, and the negative share.
+    passenger count, and the negative share; with the lookup, its row and
+    distinct id counts; with the payloads, the report fields that are never
+    null (their position as the value).
     """
     nn = profile_non_null_counts(records).select(
         F.lit("non_null").alias("section"), "column_name",
@@ -68,6 +71,23 @@ def explore_trips(records: DataFrame) -> DataFrame:
     share = suspect_fraction(records).select(
         F.lit("suspect_amounts").alias("section"), F.lit("fare_amount|total_amount").alias("column_name"),
         F.lit("fraction").alias("statistic"), F.col("fraction").alias("value"))
-    return (nn.unionByName(long(describe_trips(records), "describe_all"))
-            .unionByName(long(describe_suspect_trips(records), "describe_suspect"))
-            .unionByName(missing).unionByName(share))
+    out = (nn.unionByName(long(describe_trips(records), "describe_all"))
+           .unionByName(long(describe_suspect_trips(records), "describe_suspect"))
+           .unionByName(missing).unionByName(share))
+    if zones is not None:
+        z = zones.agg(F.count("*").cast("double").alias("rows"),
+                      F.count_distinct("location_id").cast("double").alias("ids"))
+        out = out.unionByName(z.select(F.lit("zone_lookup").alias("section"),
+                                       F.lit("location_id").alias("column_name"),
+                                       F.explode(F.array(
+                                           F.struct(F.lit("rows").alias("statistic"),
+                                                    F.col("rows").alias("value")),
+                                           F.struct(F.lit("distinct_ids").alias("statistic"),
+                                                    F.col("ids").alias("value")))).alias("s"))
+                              .select("section", "column_name", "s.statistic", "s.value"))
+    if payloads is not None:
+        kept = weather_columns_without_nulls(payloads)
+        out = out.unionByName(kept.select(
+            F.lit("weather_fields_without_nulls").alias("section"), "column_name",
+            F.lit("position").alias("statistic"), F.col("position").cast("double").alias("value")))
+    return out
