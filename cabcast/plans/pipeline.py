@@ -10,8 +10,10 @@
   replaces the same partitions, so nothing doubles.
 * ``merge_trip_batch`` and ``merge_weather_batch`` fold a batch into the
   stored facts by key, rewriting only the day partitions the batch touches.
-  Each merge is cut from its lineage with ``checkpoint`` (in the session's
-  checkpoint folder) before it overwrites the partitions it read.
+  Each merge is materialised as a table of its own before it overwrites
+  the partitions it read.
+* New ride ids start above the largest id ever issued, which a small table
+  of id marks records per write, so no load scans the fact table for it.
 """
 
 from __future__ import annotations
@@ -51,7 +53,10 @@ def write_trip_facts(wh: Warehouse, records: DataFrame) -> DataFrame:
     ``ride_id`` comes from ``monotonically_increasing_id`` at write time and
     is fixed from then on, since later steps read the stored table.
     """
-    _write_trip_facts(wh, model.trip_facts(records))
+    base = wh.id_base()
+    _write_trip_facts(wh, model.trip_facts(
+        records, ride_id=F.lit(base + 1) + F.monotonically_increasing_id()))
+    wh.mark_ids("build", wh.read("taxi_facts"))
     wh.replace("quarantine_taxi", model.trip_fact_rejects(records))
     return wh.read("taxi_facts").select(*TRIP_FACT_COLUMNS)
 
@@ -114,12 +119,6 @@ def full_refresh(wh: Warehouse, records: DataFrame, payloads: DataFrame, zones:
     return counts
 
 
-def _max_ride_id(wh: Warehouse) -> Column:
-    if not wh.exists("taxi_facts"):
-        return F.lit(-1).cast("bigint")
-    return F.coalesce(wh.read("taxi_facts").agg(F.max("ride_id")).scalar(), F.lit(-1))
-
-
 def _frozen(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` as a table of its own so a later overwrite cannot read itself."""
     wh.replace(name, df)
@@ -145,10 +144,11 @@ def load_day(wh: Warehouse, records: DataFrame, payloads: DataFrame, day: dt.dat
     wh.replace_partitions("staging_weather_days",
                           day_reports.withColumn("load_date", F.lit(day)), ["load_date"])
 
-    base = _max_ride_id(wh)
-    facts = model.trip_facts(day_trips, ride_id=base + 1 + F.monotonically_increasing_id())
+    base = wh.id_base()
+    facts = model.trip_facts(day_trips, ride_id=F.lit(base + 1) + F.monotonically_increasing_id())
     facts = _frozen(wh, with_pickup_date(facts), "_load_day_trips")
     wh.replace_partitions("taxi_facts", facts, **TRIP_FACT_LAYOUT)
+    wh.mark_ids(f"day={day.isoformat()}", facts)
     weather = with_report_date(model.weather_fact_columns(
         day_reports.where(model.complete_report())))
     wh.replace_partitions("weather_facts", weather, **WEATHER_FACT_LAYOUT)
@@ -184,13 +184,13 @@ def merge_trip_batch(wh: Warehouse, batch: DataFrame) -> None:
     stored = wh.read("taxi_facts")
     dates = incoming.select("pickup_date").distinct()
     touched = stored.join(F.broadcast(dates), "pickup_date", "left_semi")
-    base = _max_ride_id(wh)
+    base = wh.id_base()
     s = touched.alias("s")
     b = incoming.alias("b")
     joined = s.join(b, F.col("s.record_id") == F.col("b.record_id"), "full_outer")
     from_batch = F.col("b.record_id").isNotNull()
     keep = (~from_batch) | F.col("b._passes")
-    new_id = base + 1 + F.monotonically_increasing_id()
+    new_id = F.lit(base + 1) + F.monotonically_increasing_id()
     cols = []
     for c in TRIP_FACT_COLUMNS:
         if c == "ride_id":
@@ -202,6 +202,7 @@ def merge_trip_batch(wh: Warehouse, batch: DataFrame) -> None:
                 .alias("pickup_date"))
     merged = _frozen(wh, joined.where(keep).select(*cols), "_merge_trips")
     wh.replace_partitions("taxi_facts", merged, **TRIP_FACT_LAYOUT)
+    wh.mark_ids(f"merge={base}", merged.where(F.col("ride_id") > base))
 
 
 def _latest_then_smallest(facts: DataFrame) -> DataFrame:

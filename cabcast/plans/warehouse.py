@@ -28,6 +28,7 @@ from cabcast.functions.timeops import local_date
 STAR_TABLES = ["staging_taxi", "staging_weather", "taxi_locations", "time_table", "taxi_facts",
                "weather_facts"]
 VIEW = "taxi_weather_facts"
+ID_MARKS = "_ride_id_marks"
 
 
 class Warehouse:
@@ -109,6 +110,23 @@ class Warehouse:
             return
         df.select(*self.read(table).columns).write.mode("append").insertInto(self.name(table))
 
+    def id_base(self) -> int:
+        """The largest ride id ever issued here, or -1; read from the id marks, not the facts.
+
+        Every write that issues ride ids records its largest id under a tag
+        (a build, a day, a batch) in a small table, so the next ids start
+        above them without scanning the fact table.
+        """
+        if not self.exists(ID_MARKS):
+            return -1
+        top = self.read(ID_MARKS).agg(F.max("max_id")).first()[0]
+        return -1 if top is None else int(top)
+
+    def mark_ids(self, tag: str, issued: DataFrame) -> None:
+        """Record the largest ``ride_id`` of ``issued`` under ``tag`` (replacing an earlier mark)."""
+        mark = issued.agg(F.max("ride_id").alias("max_id")).where(F.col("max_id").isNotNull())
+        self.replace_partitions(ID_MARKS, mark.withColumn("tag", F.lit(tag)), ["tag"])
+
     def register_view(self, df: DataFrame) -> DataFrame:
         """Register the trip-weather view: a named plan over the facts, not stored rows."""
         df.createOrReplaceTempView(VIEW)

@@ -28,12 +28,6 @@ from cabcast.sources.weather import staged_reports
 from cabcast.streaming.sources import run_to_end
 
 
-def _max_id(wh: Warehouse, table: str):
-    if not wh.exists(table):
-        return F.lit(-1).cast("bigint")
-    return F.coalesce(wh.read(table).agg(F.max("ride_id")).scalar(), F.lit(-1))
-
-
 def ingest_trip_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Append each unseen passing record once; rejected records go to quarantine.
 
@@ -49,10 +43,11 @@ def ingest_trip_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
         stored = (wh.read("taxi_facts").join(F.broadcast(dates), "pickup_date", "left_semi")
                   .select("record_id"))
         passing = passing.join(stored, "record_id", "left_anti")
-    new = passing.withColumn("ride_id", _max_id(wh, "taxi_facts") + 1
-                             + F.monotonically_increasing_id())
-    new = new.select(*TRIP_FACT_COLUMNS, "pickup_date")
+    base = wh.id_base()
+    new = passing.withColumn("ride_id", F.lit(base + 1) + F.monotonically_increasing_id())
+    new = _frozen(wh, new.select(*TRIP_FACT_COLUMNS, "pickup_date"), "_ingest_batch")
     wh.append("taxi_facts", new, partition_by=["pickup_date"])
+    wh.mark_ids(f"batch={batch_id}", new)
     rejected = one.where(~model.amounts_valid()).withColumn("batch_id", F.lit(batch_id))
     wh.replace_partitions("quarantine_taxi", rejected, ["batch_id"])
 
