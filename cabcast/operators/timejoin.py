@@ -19,8 +19,8 @@ candidate arrays of at most ``chunk_rows`` elements (a dense bucket gets
 several chunks, so no array grows with the data); a left row filters its
 bucket's array.
 
-In both, the right side is counted first and broadcast only when the count
-is within budget, so the left side stays where it is; beyond the budget
+In all three, the right side is counted first (a bound on the table that
+would be broadcast) and that table is broadcast only within budget, so the left side stays where it is; beyond the budget
 both sides shuffle on the bucket (band and trailing also spread hot buckets
 over ``salts`` tasks and replicate the right side to each salt), and
 adaptive execution splits skewed partitions. Ties are broken by a full
@@ -192,10 +192,12 @@ def pick(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
     table = (intervals
              .select(*keys, "_lo", "_hi", "_w", F.explode(F.sequence(
                  _bucket_of(F.col("_lo"), tol), _bucket_of(F.col("_hi"), tol))).alias(_BUCKET)))
-    size = table.count()
+    # Each distinct instant gives one interval touching at most three buckets,
+    # so three times the right side's row count bounds the table: one scan, no shuffle.
+    bound = 3 * right.where(F.col(right_time).isNotNull()).count()
     l = left.withColumn(_LT, F.unix_micros(F.col(left_time)))
     l = l.withColumn(_BUCKET, _bucket_of(F.col(_LT), tol))
-    r = F.broadcast(table) if size <= broadcast_rows else table
+    r = F.broadcast(table) if bound <= broadcast_rows else table
     cond = [l[_BUCKET] == r[_BUCKET], l[_LT] >= r["_lo"], l[_LT] <= r["_hi"]]
     cond += [l[k] == r[k] for k in keys]
     joined = l.join(r, on=cond, how=how)
@@ -268,10 +270,12 @@ def trailing(left: DataFrame, right: DataFrame, *, left_time: str, right_time: s
                           "_max", "_n", F.explode(F.sequence(
                               _bucket_of(F.col("_p"), win), _bucket_of(F.col("_q") - 1, win)))
                           .alias(_BUCKET)))
-    size = table.count()
+    # At most two breakpoints per right row, each segment touching at most two
+    # buckets: four times the right side's row count bounds the table.
+    bound = 4 * right.where(F.col(right_time).isNotNull()).count()
     l = left.withColumn(_LT, F.unix_micros(F.col(left_time)))
     l = l.withColumn(_BUCKET, _bucket_of(F.col(_LT), win))
-    t = F.broadcast(table) if size <= broadcast_rows else table
+    t = F.broadcast(table) if bound <= broadcast_rows else table
     cond = [l[_BUCKET] == t[_BUCKET], l[_LT] >= t["_lo"], l[_LT] <= t["_hi"]]
     cond += [l[k] == t[k] for k in keys]
     joined = l.join(t, on=cond, how="left")
