@@ -75,8 +75,10 @@ def load_staging_trips_csv(spark: SparkSession, data_dir: str, prefix: str = DEF
 
 def quarantine_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write bad lines with reasons to quarantine and good lines to staging; return the bad."""
-    parsed = csv_text.parse_lines(Inputs(spark, data_dir).csv_lines)
     wh = _warehouse(spark, "quarantine_csv_lines")
+    # Parse once; both outputs are cheap reads of the parsed table.
+    wh.replace("_parsed_csv", csv_text.parse_lines(Inputs(spark, data_dir).csv_lines))
+    parsed = wh.read("_parsed_csv")
     wh.replace("quarantine_csv", parsed.where(F.col("reason").isNotNull()).select(
         "line_id", "file_key", "line_no", "reason", "column_name"))
     wh.replace("staging_taxi", csv_text.good_rows(parsed))
