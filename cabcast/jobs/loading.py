@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.jobs.common import Inputs
-from cabcast.plans import pipeline
+from cabcast.plans import loading
 from cabcast.plans.warehouse import Warehouse
 from cabcast.schema import STAGING_WEATHER_FIELDS, TRIP_FACT_COLUMNS, WEATHER_FACT_COLUMNS
 from cabcast.session import run_dir
@@ -30,26 +30,26 @@ def _warehouse(spark: SparkSession, job: str) -> Warehouse:
 def build_trip_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trip facts (clustered by pickup) and their quarantine; return the facts."""
     inputs = Inputs(spark, data_dir)
-    return pipeline.write_trip_facts(_warehouse(spark, "build_trip_facts"), inputs.records)
+    return loading.write_trip_facts(_warehouse(spark, "build_trip_facts"), inputs.records)
 
 
 def build_weather_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the weather facts (clustered by time) and incomplete reports; return the facts."""
     inputs = Inputs(spark, data_dir)
-    return pipeline.write_weather_facts(_warehouse(spark, "build_weather_facts"),
+    return loading.write_weather_facts(_warehouse(spark, "build_weather_facts"),
                                         inputs.payloads)
 
 
 def build_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the calendar dimension of every staged instant; return it."""
     inputs = Inputs(spark, data_dir)
-    return pipeline.write_time_dimension(_warehouse(spark, "build_time_dimension"),
+    return loading.write_time_dimension(_warehouse(spark, "build_time_dimension"),
                                          inputs.records, inputs.payloads)
 
 
 def load_zone_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the zone dimension straight from the lookup; return it."""
-    return pipeline.write_zone_dimension(_warehouse(spark, "load_zone_dimension"),
+    return loading.write_zone_dimension(_warehouse(spark, "load_zone_dimension"),
                                          Inputs(spark, data_dir).zones)
 
 
@@ -127,7 +127,7 @@ def full_refresh(spark: SparkSession, data_dir: str, min_rows: int = 744) -> Dat
     inputs = Inputs(spark, data_dir)
     root = run_dir(spark, "full_refresh")
     wh = Warehouse(spark, f"{root}/warehouse")
-    return pipeline.full_refresh(wh, inputs.records, inputs.payloads, inputs.zones,
+    return loading.full_refresh(wh, inputs.records, inputs.payloads, inputs.zones,
                                  f"{root}/raw", min_rows)
 
 
@@ -136,7 +136,7 @@ def incremental_daily_load(spark: SparkSession, data_dir: str,
     """Load one local day into the facts, replacing only that day; return its trip facts."""
     inputs = Inputs(spark, data_dir)
     wh = _warehouse(spark, "incremental_daily_load")
-    return pipeline.load_day(wh, inputs.records, inputs.payloads, day)
+    return loading.load_day(wh, inputs.records, inputs.payloads, day)
 
 
 def upsert_trip_facts(spark: SparkSession, data_dir: str, window: str = "7 days") -> DataFrame:
@@ -144,8 +144,8 @@ def upsert_trip_facts(spark: SparkSession, data_dir: str, window: str = "7 days"
     inputs = Inputs(spark, data_dir)
     wh = _warehouse(spark, "upsert_trip_facts")
     records = inputs.records
-    for start, end in pipeline.delivery_windows(records, window):
-        pipeline.merge_trip_batch(wh, pipeline.in_window(records, "delivered_at", start, end))
+    for start, end in loading.delivery_windows(records, window):
+        loading.merge_trip_batch(wh, loading.in_window(records, "delivered_at", start, end))
     return wh.read("taxi_facts").select("record_id", *[c for c in TRIP_FACT_COLUMNS
                                                        if c != "record_id"])
 
@@ -158,8 +158,8 @@ def upsert_weather_facts(spark: SparkSession, data_dir: str, window: str = "7 da
     windows = (payloads.select(F.window("fetched_at", window).alias("w")).distinct()
                .orderBy("w.start").collect())
     for w in windows:
-        batch = pipeline.in_window(payloads, "fetched_at", w["w"]["start"], w["w"]["end"])
-        pipeline.merge_weather_batch(wh, batch)
+        batch = loading.in_window(payloads, "fetched_at", w["w"]["start"], w["w"]["end"])
+        loading.merge_weather_batch(wh, batch)
     return wh.read("weather_current").select(*WEATHER_FACT_COLUMNS)
 
 
@@ -167,8 +167,8 @@ def write_trip_weather_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the trip-weather pairs partitioned by local pickup date; return them read back."""
     inputs = Inputs(spark, data_dir)
     wh = _warehouse(spark, "write_trip_weather_by_day")
-    trips = pipeline.write_trip_facts(wh, inputs.records)
-    out = pipeline.trip_weather_by_day(wh, trips, inputs.weather_facts())
+    trips = loading.write_trip_facts(wh, inputs.records)
+    out = loading.trip_weather_by_day(wh, trips, inputs.weather_facts())
     return out.select("pickup_date", "record_id", "ride_id",
                       *[c for c in TRIP_FACT_COLUMNS if c not in ("record_id", "ride_id")],
                       *WEATHER_FACT_COLUMNS)

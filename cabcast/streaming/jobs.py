@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from cabcast.functions.timeops import local_hour_start, local_to_instant
 from cabcast.plans import model
 from cabcast.operators import timejoin
-from cabcast.plans.pipeline import _frozen, merge_weather_batch
+from cabcast.plans.loading import _frozen, merge_weather_batch
 from cabcast.plans.warehouse import Warehouse, with_pickup_date, with_report_date
 from cabcast.schema import TRIP_FACT_COLUMNS, WEATHER_FACT_COLUMNS, WEATHER_TIE_ORDER
 from cabcast.sources.weather import staged_reports

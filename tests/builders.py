@@ -1,4 +1,4 @@
-"""Small hand-made inputs shaped like the landed tables."""
+"""Small hand-made inputs shaped like the landed tables; every row is made up for the tests."""
 
 from __future__ import annotations
 

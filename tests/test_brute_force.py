@@ -7,7 +7,7 @@ import datetime as dt
 import decimal
 import re
 
-from cabcast.jobs import pipeline as pipeline_jobs
+from cabcast.jobs import loading as loading_jobs
 from cabcast.jobs import profile as profile_jobs
 from cabcast.schema import STAGING_TAXI_SCHEMA
 from cabcast.sources import tables
@@ -61,13 +61,13 @@ def expected_bad_lines(rows) -> dict:
 def test_quarantined_lines_equal_a_python_csv_reading(spark, sf001):
     lines = tables.trip_csv_lines(spark, sf001).collect()
     got = {r["line_id"]: (r["reason"], r["column_name"])
-           for r in pipeline_jobs.quarantine_csv_lines(spark, sf001).collect()}
+           for r in loading_jobs.quarantine_csv_lines(spark, sf001).collect()}
     assert got == expected_bad_lines(lines)
     assert got
 
 
 def test_inferred_types_take_names_from_the_header(spark, sf001):
-    df = pipeline_jobs.infer_trip_csv_types(spark, sf001)
+    df = loading_jobs.infer_trip_csv_types(spark, sf001)
     names = [f.name for f in df.schema.fields]
     assert names[-1] == "file_key"
     assert "tpep_pickup_datetime" in names and "fare_amount" in names

@@ -180,6 +180,7 @@ GOOD = "2,2021-01-22 19:08:15,2021-01-22 19:21:40,1.0,2.04,1.0,N,71,225,1,14.00,
 
 
 def test_csv_rules(spark):
+    # Made-up lines for the test, some deliberately corrupted.
     lines = [
         (1, "raw/a.csv", 1, "﻿" + HEADER),
         (2, "raw/a.csv", 2, GOOD),

@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import payloads, report, trip, trips
-from cabcast.jobs import pipeline as pipeline_jobs
+from cabcast.jobs import loading as loading_jobs
 from cabcast.jobs import summaries as summary_jobs
-from cabcast.plans import model, pipeline, quality
+from cabcast.plans import loading, model, quality
 from cabcast.plans.warehouse import Warehouse
 from cabcast.schema import TRIP_FACT_COLUMNS
 from cabcast.session import prepare, run_dir
@@ -67,10 +67,10 @@ def test_failed_gate_leaves_earlier_tables(spark, sf0001):
     zones = tables.zone_lookup(spark, sf0001)
     root = run_dir(spark, "gate-test")
     wh = Warehouse(spark, f"{root}/warehouse")
-    first = {r[0]: r[1] for r in pipeline.full_refresh(wh, records, pays, zones, f"{root}/raw",
+    first = {r[0]: r[1] for r in loading.full_refresh(wh, records, pays, zones, f"{root}/raw",
                                                        min_rows=10).collect()}
     with pytest.raises(quality.QualityCheckFailed) as err:
-        pipeline.full_refresh(wh, records, pays, zones, f"{root}/raw", min_rows=10 ** 9)
+        loading.full_refresh(wh, records, pays, zones, f"{root}/raw", min_rows=10 ** 9)
     assert err.value.check_no == 3
     after = {t: wh.read(t).count() for t in first}
     assert after == first
@@ -83,7 +83,7 @@ def test_daily_loads_in_any_order_equal_a_full_build(spark, sf0001):
     wh = Warehouse(spark, run_dir(spark, "daily-law"))
     days = [dt.date(2021, 1, 12), dt.date(2021, 1, 10), dt.date(2021, 1, 12), dt.date(2021, 1, 11)]
     for d in days:
-        pipeline.load_day(wh, records, pays, d)
+        loading.load_day(wh, records, pays, d)
     loaded = wh.read("taxi_facts").select(*TRIP_FACT_COLUMNS).drop("ride_id")
     wall = F.to_date("tpep_pickup_datetime")
     expected = model.trip_facts(records.where(wall.isin(*set(days)))).drop("ride_id")
@@ -97,9 +97,9 @@ def test_replaying_a_trip_batch_changes_nothing(spark):
     wh = Warehouse(spark, run_dir(spark, "replay"))
     batch = trips(spark, [trip(1, "2021-01-15T08:00:00"), trip(1, "2021-01-15T08:00:00"),
                           trip(2, "2021-01-15T09:00:00", fare=-1)])
-    pipeline.merge_trip_batch(wh, batch)
+    loading.merge_trip_batch(wh, batch)
     first = sorted(map(tuple, wh.read("taxi_facts").collect()))
-    pipeline.merge_trip_batch(wh, batch)
+    loading.merge_trip_batch(wh, batch)
     assert sorted(map(tuple, wh.read("taxi_facts").collect())) == first
     assert len(first) == 1
 
@@ -109,9 +109,9 @@ def test_replaying_a_payload_changes_nothing(spark):
     wh = Warehouse(spark, run_dir(spark, "replay-weather"))
     day = payloads(spark, [("2021-01-15", "2021-01-16T06:00:00", [report(1610715060, 0.1)])])
     fix = payloads(spark, [("2021-01-15", "2021-01-17T06:00:00", [report(1610715060, 0.3)])])
-    pipeline.merge_weather_batch(wh, day)
-    pipeline.merge_weather_batch(wh, fix)
-    pipeline.merge_weather_batch(wh, day)
+    loading.merge_weather_batch(wh, day)
+    loading.merge_weather_batch(wh, fix)
+    loading.merge_weather_batch(wh, day)
     rows = wh.read("weather_current").collect()
     assert [(r["precipitation"]) for r in rows] == [0.3]
 
@@ -124,8 +124,8 @@ def test_forecast_covers_the_held_out_week(spark, sf001):
 
 
 def test_landed_trip_csv_reads_back_exactly(spark, sf0001):
-    back = pipeline_jobs.land_trip_month_csv(spark, sf0001)
+    back = loading_jobs.land_trip_month_csv(spark, sf0001)
     source = tables.trip_records(spark, sf0001).drop("record_id", "delivered_at")
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
-    other = pipeline_jobs.land_trip_month_csv(spark, sf0001, 2021, 2)
+    other = loading_jobs.land_trip_month_csv(spark, sf0001, 2021, 2)
     assert other.count() == 0
