@@ -129,3 +129,38 @@ def test_landed_trip_csv_reads_back_exactly(spark, sf0001):
     assert back.exceptAll(source).count() == 0 and source.exceptAll(back).count() == 0
     other = loading_jobs.land_trip_month_csv(spark, sf0001, 2021, 2)
     assert other.count() == 0
+
+
+def test_rewriting_a_date_replaces_only_its_partition(spark, sf0001):
+    prepare(spark)
+    records = tables.trip_records(spark, sf0001)
+    wh = Warehouse(spark, run_dir(spark, "by-day"))
+    trips_all = loading.write_trip_facts(wh, records)
+    weather = model.weather_facts(tables.weather_payloads(spark, sf0001))
+    first = loading.trip_weather_by_day(wh, trips_all, weather)
+    before = {r[0]: r[1] for r in first.groupBy("pickup_date").count().collect()}
+    day = sorted(before)[len(before) // 2]
+    one_day = trips_all.where(F.to_date(F.from_utc_timestamp("pickup_timestamp",
+                                                             "America/New_York")) == F.lit(day))
+    subset = one_day.where(F.col("ride_id") % 2 == 0)
+    after = {r[0]: r[1] for r in loading.trip_weather_by_day(wh, subset, weather)
+             .groupBy("pickup_date").count().collect()}
+    assert {d: n for d, n in after.items() if d != day} == {d: n for d, n in before.items() if d != day}
+    assert after[day] < before[day]
+
+
+def test_relanding_a_day_replaces_its_file(spark, sf0001, scratch):
+    import glob
+
+    from cabcast.sources import landing
+
+    prepare(spark)
+    pays = tables.weather_payloads(spark, sf0001)
+    path = landing.land_weather_days(pays, scratch, dt.date(2021, 1, 1), dt.date(2021, 1, 3))
+    landing.land_weather_days(pays, scratch, dt.date(2021, 1, 2), dt.date(2021, 1, 2))
+    for day in ("2021-01-01", "2021-01-02", "2021-01-03"):
+        assert len(glob.glob(f"{path}/obs_date={day}/*.csv")) == 1
+    back = landing.read_weather_days(spark, path, dt.date(2021, 1, 1), dt.date(2021, 1, 3))
+    latest = landing.latest_payload_per_day(pays, dt.date(2021, 1, 1), dt.date(2021, 1, 3))
+    expected = latest.select(F.sum(F.size("observations"))).first()[0]
+    assert back.count() == expected
