@@ -6,7 +6,7 @@
   is touched.
 * ``load_day`` replaces one local day's partitions of the facts (dynamic
   partition overwrite), giving new trips ids above every stored id, and
-  reloads the time dimension from the staged days. A rerun of a day
+  reloads the time dimension from the distinct instants of the staged days. A rerun of a day
   replaces the same partitions, so nothing doubles.
 * ``merge_trip_batch`` and ``merge_weather_batch`` fold a batch into the
   stored facts by key, rewriting only the day partitions the batch touches.
@@ -153,9 +153,12 @@ def load_day(wh: Warehouse, records: DataFrame, payloads: DataFrame, day: dt.dat
         day_reports.where(model.complete_report())))
     wh.replace_partitions("weather_facts", weather, **WEATHER_FACT_LAYOUT)
 
-    staged_trips = wh.read("staging_taxi_days")
-    staged_weather = wh.read("staging_weather_days")
-    instants = model.staged_instants(staged_trips, staged_weather).distinct()
+    # The day's distinct instants are kept per load, so reloading the dimension
+    # reads distinct instants (bounded by the seconds spanned), not every staged trip.
+    day_instants = model.staged_instants(day_trips, day_reports).distinct()
+    wh.replace_partitions("staged_instants", day_instants.withColumn("load_date", F.lit(day)),
+                          ["load_date"])
+    instants = wh.read("staged_instants").select("time_column").distinct()
     fields = calendar_fields(F.col("time_column"))
     times = instants.select("time_column", *[v.cast("int").alias(k) for k, v in fields.items()])
     wh.replace("time_table", times, sort_by=["time_column"])

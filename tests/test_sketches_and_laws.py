@@ -90,6 +90,17 @@ def test_daily_loads_in_any_order_equal_a_full_build(spark, sf0001):
     assert sorted(map(tuple, loaded.collect())) == sorted(map(tuple, expected.collect()))
     ids = wh.read("taxi_facts").select("ride_id")
     assert ids.distinct().count() == ids.count()
+    # Trip times of the loaded days' trips, and reports whose instant falls on a loaded day.
+    day_set = sorted(set(days))
+    no_reports = pays.where(F.lit(False))
+    no_trips = records.where(F.lit(False))
+    trip_times = model.time_dimension(records.where(wall.isin(*day_set)), no_reports)
+    report_times = (model.time_dimension(no_trips, pays)
+                    .where(F.to_date(F.from_utc_timestamp("time_column", "America/New_York"))
+                           .isin(*day_set)))
+    expected = trip_times.unionByName(report_times).distinct()
+    got = wh.read("time_table")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
 def test_replaying_a_trip_batch_changes_nothing(spark):
