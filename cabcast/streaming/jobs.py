@@ -230,14 +230,22 @@ def match_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
     stored_trips = wh.read("match_trips")
     all_reports = wh.read("match_reports").select(*WEATHER_FACT_COLUMNS)
-    new_reports = wh.read("match_reports").where(F.col("batch_id") == batch_id).select(
-        "time_column")
-    touched = timejoin.band(stored_trips.select("record_id", "pickup_timestamp"), new_reports,
+    batch_reports = wh.read("match_reports").where(F.col("batch_id") == batch_id)
+    new_reports = batch_reports.select("time_column")
+    # A report can only move trips picked up within an hour of it, so only the
+    # pickup dates next to the new reports' dates are read (partition pruning).
+    near_dates = batch_reports.select(F.explode(F.array(
+        F.date_sub("report_date", 1), F.col("report_date"), F.date_add("report_date", 1)))
+        .alias("pickup_date")).distinct()
+    nearby = stored_trips.join(F.broadcast(near_dates), "pickup_date", "left_semi")
+    touched = timejoin.band(nearby.select("record_id", "pickup_timestamp"), new_reports,
                             left_time="pickup_timestamp", right_time="time_column",
                             fields=["time_column"], tolerance_seconds=3600)
     affected = (touched.select("record_id")
                 .unionByName(facts.select("record_id")).distinct())
-    targets = stored_trips.join(affected, "record_id", "left_semi")
+    dates = near_dates.unionByName(facts.select("pickup_date")).distinct()
+    targets = (stored_trips.join(F.broadcast(dates), "pickup_date", "left_semi")
+               .join(affected, "record_id", "left_semi"))
     matched = timejoin.pick(targets.select("record_id", "pickup_timestamp", "pickup_date"),
                             all_reports, left_time="pickup_timestamp",
                             right_time="time_column",
