@@ -225,8 +225,9 @@ def match_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     facts = with_pickup_date(model.trip_fact_columns(one, ride_id=F.lit(None).cast("bigint")))
     if wh.exists("match_trips"):
         facts = facts.join(wh.read("match_trips").select("record_id"), "record_id", "left_anti")
-    wh.append("match_trips", facts.select(*TRIP_FACT_COLUMNS, "pickup_date"),
-              partition_by=["pickup_date"])
+    # Materialised before the append, so later steps still see this batch's new trips.
+    facts = _frozen(wh, facts.select(*TRIP_FACT_COLUMNS, "pickup_date"), "_match_new_trips")
+    wh.append("match_trips", facts, partition_by=["pickup_date"])
 
     stored_trips = wh.read("match_trips")
     all_reports = wh.read("match_reports").select(*WEATHER_FACT_COLUMNS)
