@@ -48,7 +48,6 @@ _BUCKET = "_bucket"
 _CHUNK = "_chunk"
 _CANDS = "_cands"
 _SALT = "_salt"
-_LID = "_lid"
 
 
 def _bucket_of(micros: Column, width: int) -> Column:
@@ -64,9 +63,7 @@ class Candidates:
     fields: list[str]
     keys: list[str]
     width: int
-    elements: int
-    buckets: int
-    max_chunks: int
+    bound: int
 
 
 def gather_candidates(right: DataFrame, time_col: str, fields: list[str], width_seconds: int,
@@ -75,7 +72,9 @@ def gather_candidates(right: DataFrame, time_col: str, fields: list[str], width_
     """Copy each right row to its bucket and both neighbours and gather arrays.
 
     ``fields`` are carried in each candidate struct after its time ``_t``.
-    Runs one small aggregate on the right side to learn its size.
+    A bucket holding more than ``chunk_rows`` rows is split into several
+    arrays. ``bound`` (three copies per right row) bounds the number of
+    array elements; it costs one scan of the right side.
     """
     keys = keys or []
     width = int(width_seconds) * MICROS_PER_SECOND
@@ -91,36 +90,26 @@ def gather_candidates(right: DataFrame, time_col: str, fields: list[str], width_
     frame = (chunked
              .groupBy(*keys, _BUCKET, _CHUNK)
              .agg(F.collect_list(F.struct(_T, *fields)).alias(_CANDS)))
-    stats = frame.agg(
-        F.coalesce(F.sum(F.size(_CANDS)), F.lit(0)).alias("elements"),
-        F.count("*").alias("arrays"),
-        F.coalesce(F.max(_CHUNK), F.lit(0)).alias("max_chunk"),
-    ).first()
-    return Candidates(frame=frame, fields=list(fields), keys=keys, width=width,
-                      elements=int(stats["elements"]), buckets=int(stats["arrays"]),
-                      max_chunks=int(stats["max_chunk"]) + 1)
+    bound = 3 * right.where(F.col(time_col).isNotNull()).count()
+    return Candidates(frame=frame, fields=list(fields), keys=keys, width=width, bound=bound)
 
 
 def attach(left: DataFrame, left_time: str, cands: Candidates, how: str = "inner",
            broadcast_elements: int = DEFAULT_BROADCAST_ELEMENTS,
-           salts: int = DEFAULT_SALTS, need_row_id: bool = False) -> DataFrame:
-    """Join each left row to the candidate arrays of its bucket.
+           salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Join each left row to the candidate arrays of its bucket (one row per chunk).
 
-    Adds ``_lt`` (left time in micros) and ``_cands``; with several chunks
-    per bucket a left row gets one row per chunk, told apart by ``_lid``
-    when ``need_row_id`` is set.
+    Adds ``_lt`` (left time in micros) and ``_cands``.
     """
     l = left.withColumn(_LT, F.unix_micros(F.col(left_time)))
-    if need_row_id:
-        l = l.withColumn(_LID, F.monotonically_increasing_id())
     l = l.withColumn(_BUCKET, _bucket_of(F.col(_LT), cands.width))
     on = [*cands.keys, _BUCKET]
     right = cands.frame.drop(_CHUNK)
-    if cands.elements <= broadcast_elements:
+    if cands.bound <= broadcast_elements:
         joined = l.join(F.broadcast(right), on=on, how=how)
     else:
-        seed = F.monotonically_increasing_id() if not need_row_id else F.col(_LID)
-        l = l.withColumn(_SALT, F.pmod(F.xxhash64(seed), F.lit(salts)))
+        l = l.withColumn(_SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()),
+                                       F.lit(salts)))
         right = right.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         joined = l.join(right, on=[*on, _SALT], how=how).drop(_SALT)
     return joined.drop(_BUCKET)
