@@ -92,8 +92,9 @@ def stream_hourly_rides(spark: SparkSession, trips: DataFrame, sink: str, checkp
     side output (``<sink>_too_late``). The watermark trails the arrival
     clock by the lateness plus an hour, the longest a copy of an on-time
     record can follow its first delivery, so duplicate state is dropped
-    only when no on-time copy can still come. The watermark is taken
-    before any filter, so every arrival, valid or not, advances the clock.
+    only when no on-time copy can still come. The watermark follows the
+    arrival times of records with valid amounts: Spark evaluates filters on
+    other columns before the watermark.
     """
     late_s = int(lateness.total_seconds())
 
