@@ -30,13 +30,26 @@ def _values(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.where(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def moments(values: DataFrame) -> DataFrame:
-    return values.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"))
+def moments(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Count, mean, sample deviation, min and max of every column in one wide aggregate.
+
+    Working on the table as it is, not on the unpivoted values, keeps this
+    pass at one row read per input row; the one result row is then turned
+    into one row per column.
+    """
+    exprs = []
+    for i, c in enumerate(columns):
+        v = F.col(c).cast("double")
+        v = F.when(~F.isnan(v), v)
+        exprs += [F.count(v).alias(f"_c{i}"), F.avg(v).alias(f"_a{i}"),
+                  F.stddev_samp(v).alias(f"_s{i}"), F.min(v).alias(f"_n{i}"),
+                  F.max(v).alias(f"_x{i}")]
+    wide = df.agg(*exprs)
+    return wide.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("count"),
+                 F.col(f"_a{i}").alias("mean"), F.col(f"_s{i}").alias("std"),
+                 F.col(f"_n{i}").alias("min"), F.col(f"_x{i}").alias("max"))
+        for i, c in enumerate(columns)])).alias("m")).select("m.*")
 
 
 def exact_quantiles(values: DataFrame, counts: DataFrame,
@@ -71,7 +84,7 @@ def exact_quantiles(values: DataFrame, counts: DataFrame,
 def describe(df: DataFrame, columns: list[str], approx_rel_error: float | None = None) -> DataFrame:
     """One row per column in ``columns``; statistics other than count are null for no values."""
     values = _values(df, columns)
-    stats = moments(values)
+    stats = moments(df, columns)
     if approx_rel_error is None:
         quants = exact_quantiles(values, stats)
     else:
