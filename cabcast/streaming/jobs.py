@@ -83,7 +83,8 @@ HOURLY_SCHEMA = "hour_start timestamp, rides bigint"
 
 
 def stream_hourly_rides(spark: SparkSession, trips: DataFrame, sink: str, checkpoint: str,
-                        lateness: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
+                        lateness: dt.timedelta = dt.timedelta(hours=6),
+                        state_partitions: int = 16) -> DataFrame:
     """Pickups per local clock hour, each hour emitted once it closes.
 
     The arrival clock is ``delivered_at``. A record counts if its amounts
@@ -129,9 +130,18 @@ def stream_hourly_rides(spark: SparkSession, trips: DataFrame, sink: str, checkp
                .groupBy("hour_start")
                .applyInPandasWithState(count_until_close, HOURLY_SCHEMA, "rides long",
                                        "append", GroupStateTimeout.EventTimeTimeout))
-    main = (counted.writeStream.format("parquet").outputMode("append")
-            .option("path", sink).option("checkpointLocation", f"{checkpoint}/hourly")
-            .trigger(availableNow=True).start())
+    # A stateful query keeps the partition count of its first start in its
+    # checkpoint; size it for the state (hours open and record ids within the
+    # lateness), not for the session's batch jobs.
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        main = (counted.writeStream.format("parquet").outputMode("append")
+                .option("path", sink).option("checkpointLocation", f"{checkpoint}/hourly")
+                .trigger(availableNow=True).start())
+    finally:
+        spark.conf.set(key, before)
 
     def side(batch: DataFrame, batch_id: int) -> None:
         (batch.groupBy("hour_start").agg(F.count("*").alias("too_late"))
