@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.llm import boilerplate, jaccard_join, language, line_quality, mixture, nearest, packing, token_cache
+from cabcast.llm import (
+    boilerplate,
+    jaccard_join,
+    language,
+    line_quality,
+    mixture,
+    nearest,
+    packing,
+    personal_data,
+    token_cache,
+    toxicity,
+)
 from cabcast.llm.encoder import definition
 from cabcast.session import prepare, run_dir
 
@@ -67,3 +78,19 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth embedding, by its id."""
     return nearest.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is low in quality and, given that, toxic."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    categories = ["low_quality", "toxic"]
+    chain = toxicity.train(docs, labels.withColumn("low_quality", 1 - F.col("quality")), categories)
+    return (docs.select("doc_id", toxicity.toxicity(F.col("text"), chain, categories).alias("p"))
+            .select("doc_id", (F.col("p.toxic") >= 0.5).alias("toxic"), F.col("p.toxic").alias("toxic_probability"),
+                    F.col("p.low_quality").alias("low_quality_probability")))
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The personal data in every document: by rule, and by likeness to what the rules find."""
+    docs = _table(spark, data_dir, "documents")
+    return personal_data.find_personal_data(docs, personal_data.train(docs))
