@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 
@@ -17,6 +18,12 @@ def definition(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
+def _byte_names() -> dict[int, str]:
+    """Byte-level models write a byte that prints in Latin-1 as itself and any other as a character from U+0100 on."""
+    hidden = [b for b in range(256) if not (0x21 <= b <= 0x7E or 0xA1 <= b <= 0xFF and b != 0xAD)]
+    return {b: chr(0x100 + i) for i, b in enumerate(hidden)}
+
+
 class Encoder:
     """Ids as a byte string of little-endian unsigned 32-bit numbers.
 
@@ -26,7 +33,7 @@ class Encoder:
     as a whole. The memory of stretches is emptied when it is full.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 600_000):
+    def __init__(self, tokenizer: str, remembered: int = 300_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -34,6 +41,11 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._remembered = remembered
+        self._model, self._names = self._tokenizer.model, _byte_names()
+        # How the model is given a plain word after a space, such as " Ab".
+        seen = self._tokenizer.normalizer.normalize_str(" Ab") if self._tokenizer.normalizer else " Ab"
+        shown = self._tokenizer.pre_tokenizer.pre_tokenize_str(seen)[-1][0]
+        self._mark, self._lowers = shown[:-2], shown.endswith("ab")
         self._known: dict[str, bytes | None] = {"": b""}
 
     @staticmethod
@@ -45,7 +57,25 @@ class Encoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.asarray(x.ids, "<u4").tobytes() for x in found]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def _learn(self, stretches: list[str]) -> None:
+        """Remember new stretches. Those of Latin letters are one word to the model, the rest take the full way."""
+        rest = []
+        for x in stretches:
+            if x[0] == " " and x[1:].isalpha() and max(x) < "\u0250" and "\u0130" not in x:
+                word = x[1:].lower() if self._lowers else x[1:]
+                word = self._mark + word.encode().decode("latin-1").translate(self._names)
+                self._known[x] = np.array([t.id for t in self._model.tokenize(word)], "<u4").tobytes()
+            else:
+                rest.append(x)
+        for x, ids in zip(rest, self._encode(rest)):
+            self._known[x] = ids if self._safe(x) or x.isspace() else None
+
+    def __call__(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text. Few texts are split at a time, to hold few stretches in memory."""
+        for i in range(0, len(texts), 100):
+            yield from self._ids(texts[i:i + 100])
+
+    def _ids(self, texts: list[str]) -> Iterator[bytes]:
         if len(self._known) > self._remembered:
             self._known = {"": b""}
         known, split = self._known, []
@@ -53,16 +83,11 @@ class Encoder:
             body = text.rstrip(" \t\n\r\x0b\x0c")
             parts = body.replace(" ", "\0 ").split("\0")
             split.append(parts if len(body) == len(text) else [*parts, text[len(body):]])
-        new = list(set().union(*split) - known.keys())
-        if new:
-            ids = self._encode(new)
-            known.update((x, y if self._safe(x) or x.isspace() else None) for x, y in zip(new, ids))
-        out = []
+        self._learn([x for x in set().union(*split) if x not in known])
         for text, parts in zip(texts, split):
             ids = [known[x] for x in parts]
             whole = None in ids or "\0" in text or any(x == " " for x in parts[:-1])
-            out.append(self._encode([text])[0] if whole else b"".join(ids))
-        return out
+            yield self._encode([text])[0] if whole else b"".join(ids)
 
 
 _encoders: dict[int, Encoder] = {}
