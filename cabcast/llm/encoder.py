@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 
 import numpy as np
@@ -47,6 +48,7 @@ class Encoder:
         shown = self._tokenizer.pre_tokenizer.pre_tokenize_str(seen)[-1][0]
         self._mark, self._lowers = shown[:-2], shown.endswith("ab")
         self._known: dict[str, bytes | None] = {"": b""}
+        self._ends = dict(zip(",.", self._encode([",", "."])))
 
     @staticmethod
     def _safe(stretch: str) -> bool:
@@ -57,18 +59,27 @@ class Encoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.asarray(x.ids, "<u4").tobytes() for x in found]
 
+    def _word(self, x: str) -> bytes | None:
+        """The ids of a space and Latin letters, which are one word to the model; else None."""
+        if x[0] != " " or not x[1:].isalpha() or max(x) >= "\u0250" or "\u0130" in x:
+            return None
+        word = x[1:].lower() if self._lowers else x[1:]
+        tokens = self._model.tokenize(self._mark + word.encode().decode("latin-1").translate(self._names))
+        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+
     def _learn(self, stretches: list[str]) -> None:
-        """Remember new stretches. Those of Latin letters are one word to the model, the rest take the full way."""
-        rest = []
+        """Remember new stretches: words, words before a comma or stop, and the rest, which takes the full way."""
+        known, rest = self._known, []
         for x in stretches:
-            if x[0] == " " and x[1:].isalpha() and max(x) < "\u0250" and "\u0130" not in x:
-                word = x[1:].lower() if self._lowers else x[1:]
-                word = self._mark + word.encode().decode("latin-1").translate(self._names)
-                self._known[x] = np.array([t.id for t in self._model.tokenize(word)], "<u4").tobytes()
-            else:
+            end = self._ends.get(x[-1]) if x[1:-1].isalpha() else None
+            word = x if end is None else x[:-1]
+            ids = known.get(word) or self._word(word)
+            if ids is None:
                 rest.append(x)
+            else:
+                known[x] = ids + (end or b"")
         for x, ids in zip(rest, self._encode(rest)):
-            self._known[x] = ids if self._safe(x) or x.isspace() else None
+            known[x] = ids if self._safe(x) or x.isspace() else None
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text. Few texts are split at a time, to hold few stretches in memory."""
