@@ -72,11 +72,14 @@ class Slices:
 
     def before(self, rows: DataFrame, sums: DataFrame, ties: list[str]) -> DataFrame:
         """``rows`` with ``before``: the group's total over the rows that precede each."""
+        # A key in a struct is equal to itself even if it is null, so join and window share one shuffle.
+        key = F.struct(F.col("group").alias("value"))
         up_to = Window.partitionBy("group").orderBy("slice")
-        starts = sums.select("group", "slice", (F.sum("total").over(up_to) - F.col("total")).alias("slice_start"))
-        inside = Window.partitionBy("group", "slice").orderBy(self.order, *ties).rowsBetween(
+        starts = sums.select(key.alias("slice_group"), F.col("slice").alias("slice_at"),
+                             (F.sum("total").over(up_to) - F.col("total")).alias("slice_start"))
+        inside = Window.partitionBy("row_group", "row_slice").orderBy(self.order, *ties).rowsBetween(
             Window.unboundedPreceding, Window.currentRow)
-        cut = rows.withColumn("row_slice", self.slice)
-        return (cut.join(starts, same(cut[self.group], starts["group"]) & (cut["row_slice"] == starts["slice"]))
+        cut = rows.withColumns({"row_group": F.struct(F.col(self.group).alias("value")), "row_slice": self.slice})
+        return (cut.join(starts, (F.col("row_group") == F.col("slice_group")) & (F.col("row_slice") == F.col("slice_at")))
                 .withColumn("before", F.col("slice_start") + F.sum(self.value).over(inside) - F.col(self.value))
-                .drop("group", "slice", "slice_start", "row_slice"))
+                .drop("row_group", "row_slice", "slice_group", "slice_at", "slice_start"))
