@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabcast.jobs.common import Inputs
 from cabcast.plans import records
+from cabcast.plans.warehouse import Warehouse
+from cabcast.session import run_dir
 
 
 def dedup_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +51,10 @@ def suspect_amount_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_trip_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rejected record with every rule it breaks."""
+    """Write each rejected record with every rule it breaks, and the accepted records; return the rejected."""
     inputs = Inputs(spark, data_dir)
-    return records.quarantine_reasons(inputs.records, inputs.zones)
+    wh = Warehouse(spark, run_dir(spark, "quarantine_trip_records"))
+    wh.replace("quarantine_records", records.quarantine_reasons(inputs.records, inputs.zones))
+    rejected = wh.read("quarantine_records")
+    wh.replace("accepted_records", records.dedup_records(inputs.records).join(rejected, "record_id", "left_anti"))
+    return rejected

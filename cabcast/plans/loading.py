@@ -50,13 +50,15 @@ def _write_weather_facts(wh: Warehouse, facts: DataFrame) -> None:
 def write_trip_facts(wh: Warehouse, records: DataFrame) -> DataFrame:
     """Write ``taxi_facts`` and ``quarantine_taxi``; return the stored facts.
 
-    ``ride_id`` comes from ``monotonically_increasing_id`` at write time and
-    is fixed from then on, since later steps read the stored table.
+    ``ride_id`` comes from ``monotonically_increasing_id`` and is fixed by
+    writing the rows once. As in every load, the ids are marked as issued
+    before any fact carries them, so none is issued again after a stop.
     """
     base = wh.id_base()
-    _write_trip_facts(wh, model.trip_facts(
-        records, ride_id=F.lit(base + 1) + F.monotonically_increasing_id()))
-    wh.mark_ids("build", wh.read("taxi_facts"))
+    facts = _frozen(wh, model.trip_facts(
+        records, ride_id=F.lit(base + 1) + F.monotonically_increasing_id()), "_build_trips")
+    wh.mark_ids("build", facts)
+    _write_trip_facts(wh, facts)
     wh.replace("quarantine_taxi", model.trip_fact_rejects(records))
     return wh.read("taxi_facts").select(*TRIP_FACT_COLUMNS)
 
@@ -87,7 +89,7 @@ def full_refresh(wh: Warehouse, records: DataFrame, payloads: DataFrame, zones:
     before any table is dropped or replaced.
     """
     spark = wh.spark
-    trips_path = landing.land_trip_month(records, raw_root, *month)
+    trips_path = landing.land_trip_month(records, raw_root, *month, file_month=month)
     obs_dates = payloads.agg(F.min("obs_date").alias("a"), F.max("obs_date").alias("b")).first()
     if obs_dates["a"] is not None:
         landing.land_weather_days(payloads, raw_root, obs_dates["a"], obs_dates["b"])
@@ -139,25 +141,26 @@ def load_day(wh: Warehouse, records: DataFrame, payloads: DataFrame, day: dt.dat
         local_date(epoch_to_instant(F.col("valid_time_gmt"))) == F.lit(day))
     quality.enforce(quality.gate_checks(day_trips, day_reports, min_rows))
 
-    wh.replace_partitions("staging_taxi_days",
-                          day_trips.withColumn("load_date", F.lit(day)), ["load_date"])
-    wh.replace_partitions("staging_weather_days",
-                          day_reports.withColumn("load_date", F.lit(day)), ["load_date"])
+    loaded = wh.spark.range(1).select(*[F.lit(day).alias(c) for c in ("load_date", "pickup_date", "report_date")])
+    wh.replace_partitions("staging_taxi_days", day_trips.withColumn("load_date", F.lit(day)),
+                          ["load_date"], also=loaded)
+    wh.replace_partitions("staging_weather_days", day_reports.withColumn("load_date", F.lit(day)),
+                          ["load_date"], also=loaded)
 
     base = wh.id_base()
     facts = model.trip_facts(day_trips, ride_id=F.lit(base + 1) + F.monotonically_increasing_id())
     facts = _frozen(wh, with_pickup_date(facts), "_load_day_trips")
-    wh.replace_partitions("taxi_facts", facts, **TRIP_FACT_LAYOUT)
     wh.mark_ids(f"day={day.isoformat()}", facts)
+    wh.replace_partitions("taxi_facts", facts, **TRIP_FACT_LAYOUT, also=loaded)
     weather = with_report_date(model.weather_fact_columns(
         day_reports.where(model.complete_report())))
-    wh.replace_partitions("weather_facts", weather, **WEATHER_FACT_LAYOUT)
+    wh.replace_partitions("weather_facts", weather, **WEATHER_FACT_LAYOUT, also=loaded)
 
     # The day's distinct instants are kept per load, so reloading the dimension
     # reads distinct instants (bounded by the seconds spanned), not every staged trip.
     day_instants = model.staged_instants(day_trips, day_reports).distinct()
     wh.replace_partitions("staged_instants", day_instants.withColumn("load_date", F.lit(day)),
-                          ["load_date"])
+                          ["load_date"], also=loaded)
     instants = wh.read("staged_instants").select("time_column").distinct()
     fields = calendar_fields(F.col("time_column"))
     times = instants.select("time_column", *[v.cast("int").alias(k) for k, v in fields.items()])
@@ -204,8 +207,8 @@ def merge_trip_batch(wh: Warehouse, batch: DataFrame) -> None:
     cols.append(F.when(from_batch, F.col("b.pickup_date")).otherwise(F.col("s.pickup_date"))
                 .alias("pickup_date"))
     merged = _frozen(wh, joined.where(keep).select(*cols), "_merge_trips")
-    wh.replace_partitions("taxi_facts", merged, **TRIP_FACT_LAYOUT)
     wh.mark_ids(f"merge={base}", merged.where(F.col("ride_id") > base))
+    wh.replace_partitions("taxi_facts", merged, **TRIP_FACT_LAYOUT, also=dates)
 
 
 def _latest_then_smallest(facts: DataFrame) -> DataFrame:
@@ -240,7 +243,7 @@ def current_weather(payloads: DataFrame) -> DataFrame:
     return _latest_then_smallest(weather_candidates(payloads))
 
 
-def merge_weather_batch(wh: Warehouse, payloads: DataFrame, table: str = "weather_current") -> None:
+def merge_weather_batch(wh: Warehouse, payloads: DataFrame, table: str = "weather_facts") -> None:
     """Merge a batch of payloads into ``table`` keyed by report instant.
 
     The stored row and the batch's candidates compete under the same rule
@@ -269,7 +272,8 @@ def trip_weather_by_day(wh: Warehouse, trips: DataFrame, weather: DataFrame,
     rows = matched.select(local_date(F.col("pickup_timestamp")).alias("pickup_date"),
                           "record_id", "ride_id",
                           *[c for c in matched.columns if c not in ("record_id", "ride_id")])
-    wh.replace_partitions(table, rows, ["pickup_date"], ["pickup_timestamp"])
+    wh.replace_partitions(table, rows, ["pickup_date"], ["pickup_timestamp"],
+                          also=with_pickup_date(trips.select("pickup_timestamp")).select("pickup_date"))
     return wh.read(table)
 
 

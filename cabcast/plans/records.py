@@ -90,14 +90,13 @@ def quarantine_reasons(records: DataFrame, zones: DataFrame,
 
     Rules: missing_amount, negative_amount, missing_required, unknown_zone
     (an id absent from the lookup) and outside_period (local pickup outside
-    the half-open period). The lookup is a few hundred rows, so its id set
-    is broadcast.
+    the half-open period). Copies of a record are identical and break the
+    same rules, so repeats are dropped from the few reasons, not the records.
     """
-    ids = F.broadcast(zones.select(F.col("location_id").alias("_zid")).distinct())
-    deduped = dedup_records(records)
+    ids = zones.select(F.col("location_id").alias("_zid")).distinct()
     pu = ids.select(F.col("_zid").alias("_pu"))
     do = ids.select(F.col("_zid").alias("_do"))
-    marked = (deduped
+    marked = (records
               .join(pu, F.col("PULocationID") == F.col("_pu"), "left")
               .join(do, F.col("DOLocationID") == F.col("_do"), "left"))
     pickup = F.col("tpep_pickup_datetime")
@@ -113,7 +112,7 @@ def quarantine_reasons(records: DataFrame, zones: DataFrame,
                                       & (pickup < F.lit(period_end).cast("timestamp_ntz"))),
                F.lit("outside_period")),
     )
-    return (marked.select("record_id", F.explode(F.array_compact(reasons)).alias("reason")))
+    return (marked.select("record_id", F.explode(F.array_compact(reasons)).alias("reason")).distinct())
 
 
 def accepted_records(records: DataFrame, zones: DataFrame, **period) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cabcast.functions.timeops import instant_to_local, local_to_instant, weekday_sunday_first
 from cabcast.operators.regression import fixed_effects_slope
-from cabcast.operators.sketches import heavy_hitters
 
 QUANTILE_LEVELS = [0.01, 0.25, 0.5, 0.75, 0.99]
 
@@ -93,9 +92,16 @@ def approx_distinct_records_per_zone(records: DataFrame, lg_k: int = 14) -> Data
 
 
 def approx_heavy_pickup_zones(trips: DataFrame, share: float = 0.01) -> DataFrame:
-    out = heavy_hitters(trips, "PULocationID", share=share, slack=0.001)
-    return out.select(F.col("PULocationID").alias("pickup_location_id"),
-                      F.col("approx_count").cast("bigint").alias("approx_trips"))
+    """Pickup zones with at least ``share`` of all trips.
+
+    There are a few hundred zones, so counts are exact: they combine before
+    the shuffle, and the total is a sum over one row per zone.
+    """
+    counts = trips.groupBy(F.col("PULocationID").alias("pickup_location_id")).agg(
+        F.count("*").alias("approx_trips"))
+    total = F.sum("approx_trips").over(Window.partitionBy(F.lit(0)))
+    return counts.where("pickup_location_id is not null").withColumn("_total", total).where(
+        F.col("approx_trips") >= share * F.col("_total")).drop("_total")
 
 
 def approx_trip_quantiles(trips: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -83,8 +83,13 @@ class Warehouse:
         writer.saveAsTable(self.name(table))
 
     def replace_partitions(self, table: str, df: DataFrame, partition_by: list[str],
-                           sort_by: list[str] | None = None) -> None:
-        """Replace only the partitions present in ``df``; create the table if absent."""
+                           sort_by: list[str] | None = None, also: DataFrame | None = None) -> None:
+        """Replace only the partitions present in ``df``; create the table if absent.
+
+        ``also`` names further partitions to replace, by their partition
+        columns: those without rows in ``df`` become empty. It is small, one
+        row for each partition of the write.
+        """
         if not self.exists(table):
             self.replace(table, df, partition_by, sort_by)
             return
@@ -102,6 +107,14 @@ class Warehouse:
             out.write.mode("overwrite").insertInto(self.name(table))
         finally:
             session.conf.set(key, before)
+        if also is not None:
+            emptied = also.select(*partition_by).dropna().distinct().join(
+                df.select(*partition_by).distinct(), partition_by, "left_anti")
+            nothing = ", ".join(f"CAST(NULL AS {kind})" for c, kind in out.dtypes if c not in partition_by)
+            for row in emptied.collect():
+                values = ", ".join(f"`{c}` = '{row[c]}'" for c in partition_by)
+                session.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({values}) "
+                            f"SELECT {nothing} WHERE false")
 
     def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append rows; create the table on first use."""

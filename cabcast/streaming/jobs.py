@@ -46,8 +46,8 @@ def ingest_trip_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     base = wh.id_base()
     new = passing.withColumn("ride_id", F.lit(base + 1) + F.monotonically_increasing_id())
     new = _frozen(wh, new.select(*TRIP_FACT_COLUMNS, "pickup_date"), "_ingest_batch")
-    wh.append("taxi_facts", new, partition_by=["pickup_date"])
     wh.mark_ids(f"batch={batch_id}", new)
+    wh.append("taxi_facts", new, partition_by=["pickup_date"])
     rejected = one.where(~model.amounts_valid()).withColumn("batch_id", F.lit(batch_id))
     wh.replace_partitions("quarantine_taxi", rejected, ["batch_id"])
 
@@ -84,7 +84,7 @@ HOURLY_SCHEMA = "hour_start timestamp, rides bigint"
 
 def stream_hourly_rides(spark: SparkSession, trips: DataFrame, sink: str, checkpoint: str,
                         lateness: dt.timedelta = dt.timedelta(hours=6),
-                        state_partitions: int = 16) -> DataFrame:
+                        state_partitions: int | None = None) -> DataFrame:
     """Pickups per local clock hour, each hour emitted once it closes.
 
     The arrival clock is ``delivered_at``. A record counts if its amounts
@@ -132,10 +132,10 @@ def stream_hourly_rides(spark: SparkSession, trips: DataFrame, sink: str, checkp
                                        "append", GroupStateTimeout.EventTimeTimeout))
     # A stateful query keeps the partition count of its first start in its
     # checkpoint; size it for the state (hours open and record ids within the
-    # lateness), not for the session's batch jobs.
+    # lateness), by default with one partition for each core of the cluster.
     key = "spark.sql.shuffle.partitions"
     before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
+    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
     try:
         main = (counted.writeStream.format("parquet").outputMode("append")
                 .option("path", sink).option("checkpointLocation", f"{checkpoint}/hourly")

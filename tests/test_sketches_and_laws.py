@@ -123,7 +123,7 @@ def test_replaying_a_payload_changes_nothing(spark):
     loading.merge_weather_batch(wh, day)
     loading.merge_weather_batch(wh, fix)
     loading.merge_weather_batch(wh, day)
-    rows = wh.read("weather_current").collect()
+    rows = wh.read("weather_facts").collect()
     assert [(r["precipitation"]) for r in rows] == [0.3]
 
 
