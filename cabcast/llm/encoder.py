@@ -34,7 +34,7 @@ class Encoder:
     as a whole. The memory of stretches is emptied when it is full.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 300_000):
+    def __init__(self, tokenizer: str, remembered: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
