@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 import struct
 from collections.abc import Iterator
 
@@ -25,13 +26,21 @@ def _byte_names() -> dict[int, str]:
     return {b: chr(0x100 + i) for i, b in enumerate(hidden)}
 
 
+#: Marks that are split from the letters before them. An apostrophe isn't one: it may start an ending such as 's.
+_MARKS = string.punctuation.replace("'", "")
+#: Latin letters, but for the dotted capital I, which is a letter and a mark in lower case.
+_LETTERS = frozenset(c for c in map(chr, range(0x250)) if c.isalpha() and c != "\u0130")
+_SPACES = "\t\n\r\x0b\x0c"
+
+
 class Encoder:
     """Ids as a byte string of little-endian unsigned 32-bit numbers.
 
     A single space between two visible characters always ends a stretch that
     the tokenizer splits off by itself, so the ids of a text are those of its
     stretches in a row. Texts with other spacing around a space are encoded
-    as a whole. The memory of stretches is emptied when it is full.
+    as a whole, unless the tokenizer drops white space: then any of it ends a
+    stretch. The memory of stretches is emptied when it is full.
     """
 
     def __init__(self, tokenizer: str, remembered: int = 1_000_000):
@@ -47,8 +56,10 @@ class Encoder:
         seen = self._tokenizer.normalizer.normalize_str(" Ab") if self._tokenizer.normalizer else " Ab"
         shown = self._tokenizer.pre_tokenizer.pre_tokenize_str(seen)[-1][0]
         self._mark, self._lowers = shown[:-2], shown.endswith("ab")
+        apart, joined = self._encode(["a", "a" + _SPACES + " a"])
+        self._drops = joined == 2 * apart
+        self._lead = "" if self._drops else " "
         self._known: dict[str, bytes | None] = {"": b""}
-        self._ends = dict(zip(",.", self._encode([",", "."])))
 
     @staticmethod
     def _safe(stretch: str) -> bool:
@@ -60,26 +71,35 @@ class Encoder:
         return [np.asarray(x.ids, "<u4").tobytes() for x in found]
 
     def _word(self, x: str) -> bytes | None:
-        """The ids of a space and Latin letters, which are one word to the model; else None."""
-        if x[0] != " " or not x[1:].isalpha() or max(x) >= "\u0250" or "\u0130" in x:
+        """The ids of Latin letters, after a space if it counts, which are one word to the model; else None."""
+        word = x.removeprefix(self._lead)
+        if len(word) + len(self._lead) != len(x) or not word.isalpha():
+            return None
+        if not word.isascii() and not _LETTERS.issuperset(word):
             return None
-        word = x[1:].lower() if self._lowers else x[1:]
-        tokens = self._model.tokenize(self._mark + word.encode().decode("latin-1").translate(self._names))
-        return struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        if self._lowers:
+            word = word.lower()
+            if ids := self._known.get(self._lead + word):
+                return ids
+        shown = word if word.isascii() else word.encode().decode("latin-1").translate(self._names)
+        ids = [t.id for t in self._model.tokenize(self._mark + shown)]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, stretches: list[str]) -> None:
-        """Remember new stretches: words, words before a comma or stop, and the rest, which takes the full way."""
+        """Remember new stretches: words, words before other marks, and the rest, which takes the full way."""
         known, rest = self._known, []
         for x in stretches:
-            end = self._ends.get(x[-1]) if x[1:-1].isalpha() else None
-            word = x if end is None else x[:-1]
-            ids = known.get(word) or self._word(word)
+            word = x.rstrip(_MARKS)
+            ids = (known.get(word) or self._word(word)) if word[-1:] in _LETTERS else None
             if ids is None:
                 rest.append(x)
-            else:
-                known[x] = ids + (end or b"")
+                continue
+            marks = x[len(word):]
+            if marks not in known:
+                known[marks] = self._encode([marks])[0]
+            known[x] = ids + known[marks]
         for x, ids in zip(rest, self._encode(rest)):
-            known[x] = ids if self._safe(x) or x.isspace() else None
+            known[x] = ids if self._drops or self._safe(x) or x.isspace() else None
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text. Few texts are split at a time, to hold few stretches in memory."""
@@ -90,6 +110,14 @@ class Encoder:
         if len(self._known) > self._remembered:
             self._known = {"": b""}
         known, split = self._known, []
+        if self._drops:
+            for text in texts:
+                for space in _SPACES:
+                    text = text.replace(space, " ")
+                split.append(text.split(" "))
+            self._learn([x for x in set().union(*split) if x not in known])
+            yield from (b"".join(map(known.__getitem__, parts)) for parts in split)
+            return
         for text in texts:
             body = text.rstrip(" \t\n\r\x0b\x0c")
             parts = body.replace(" ", "\0 ").split("\0")

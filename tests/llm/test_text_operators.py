@@ -57,7 +57,7 @@ def words(text: str | None) -> list[str]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_gives_the_librarys_ids(name, odd_texts):
     texts = [t or "" for t in odd_texts] + [
-        "a ., b .. c. , d., e.", " lead", "a  b", "don't 's", "é ́x", "q\n \n r", "a\xa0 b, c", "İI. ŉ", "  x ,", "A. B,\nC"]
+        "a ., b .. c. , d., e.", "İ! ’_ it's## İ_", " lead", "a  b", "don't 's", "é ́x", "q\n \n r", "a\xa0 b, c", "İI. ŉ", "  x ,", "A. B,\nC"]
     library = Tokenizer.from_str(definition(name))
     want = [np.asarray(x.ids, "<u4").tobytes() for x in library.encode_batch(texts, add_special_tokens=False)]
     encode = Encoder(definition(name), remembered=5)
