@@ -46,6 +46,23 @@ def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float,
             .select("source", "source_size", "target"))
 
 
+def _ends(sizes: DataFrame, slices: Slices, sums: DataFrame, goals: DataFrame) -> DataFrame:
+    """Where each source's fractional repetition ends: ``of``, ``last`` (drawn), ``last_size`` and the words ``taken`` of it.
+
+    The sums tell the slice in which ``rest`` words are reached; only its rows are put in order.
+    """
+    up_to = Window.partitionBy("group").orderBy("slice")
+    reached = (sums.withColumn("start", F.sum("total").over(up_to) - F.col("total"))
+               .join(goals, same(F.col("group"), F.col("source")))
+               .where("start <= rest AND rest < start + total")
+               .select(F.col("source").alias("of"), "slice", (F.col("rest") - F.col("start")).alias("open")))
+    before = F.sum("last_size").over(Window.partitionBy("of").orderBy("last")) - F.col("last_size")
+    return (sizes.join(reached, same(F.col("source"), F.col("of")) & (slices.slice == F.col("slice")))
+            .groupBy("of", "open", F.col("drawn").alias("last")).agg(F.sum("size").alias("last_size"))
+            .withColumn("taken", F.col("open") - before)
+            .where("taken >= 0 AND taken < last_size").drop("open"))
+
+
 def mix(docs: DataFrame, keep: list[str] | None = None, *, doc_id: str = "doc_id", text: str = "text",
         source: str = "source", weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5,
         max_epochs: float = 2.0, seed: int = 17) -> DataFrame:
@@ -57,24 +74,28 @@ def mix(docs: DataFrame, keep: list[str] | None = None, *, doc_id: str = "doc_id
     more from its start).
 
     A null source is a source of its own; documents without words have size 0
-    and take nothing; equal rows are separate documents. No rows give no rows.
+    and take nothing. Rows of equal id and text are separate documents; if the
+    last repetition ends among them, they share its words, rounded down. No
+    rows give no rows. Texts are read twice and never shuffled, unless there
+    are too many sources for Spark to send a row of each to every executor.
     """
     rows = docs.select(
         F.struct(*[docs[c] for c in keep or docs.columns]).alias("doc"),
         docs[source].alias("source"), word_count(docs[text]).alias("size"),
-        F.xxhash64(F.lit(seed), docs[doc_id]).alias("drawn"))
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), docs[doc_id], docs[text]), 1).alias("drawn"))
+    sizes = saved(rows.select("source", "drawn", "size"), "mixture_sizes")
     slices = Slices("source", "drawn", "size")
-    sums = saved(slices.sums(rows), "mixture_slices")
+    sums = saved(slices.sums(sizes), "mixture_slices")
     sources = sums.groupBy(F.col("group").alias("source")).agg(F.sum("total").alias("source_size"))
-    targets = saved(source_targets(sources, weights, share, max_epochs), "mixture_targets")
-    placed = slices.before(rows, sums, ["size"])
-    goal = F.round("target").cast("long")
-    return (placed.join(targets.withColumnRenamed("source", "of"), same(F.col("source"), F.col("of")))
-            .withColumn("whole", F.when(F.col("source_size") > 0, F.expr("cast(round(target) as long) div source_size"))
-                        .otherwise(F.lit(0)))
-            .withColumn("part", F.greatest(F.lit(0), F.least(
-                F.col("size"), goal - F.col("whole") * F.col("source_size") - F.col("before"))))
-            .select("doc", "size", "source_size", "target", "whole", "part"))
+    goals = saved(source_targets(sources, weights, share, max_epochs)
+                  .withColumn("whole", F.expr("coalesce(cast(round(target) as long) div nullif(source_size, 0), 0)"))
+                  .withColumn("rest", F.round("target").cast("long") - F.col("whole") * F.col("source_size")), "mixture_targets")
+    ends = goals.join(_ends(sizes, slices, sums, goals), same(F.col("source"), F.col("of")), "left").drop("of")
+    ends = saved(ends.withColumnRenamed("source", "of"), "mixture_ends")
+    part = (F.when(F.col("drawn") < F.col("last"), F.col("size"))
+            .when(F.col("drawn") == F.col("last"), F.expr("size * taken div last_size")).otherwise(F.lit(0)))
+    return (rows.join(ends, same(F.col("source"), F.col("of")))
+            .select("doc", "size", "source_size", "target", "whole", part.alias("part")))
 
 
 def repeated(mixed: DataFrame, text: str = "text") -> DataFrame:
