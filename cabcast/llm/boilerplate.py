@@ -1,10 +1,10 @@
 """Line deduplication by the number of distinct sites that carry a line.
 
-Hashes of lines are counted first; only lines seen often enough to reach the
+A long line is shared as soon as two sites carry it; a short one, which sites
+may well write independently, only on many. Hashes of lines are counted first; only lines seen often enough to reach the
 threshold get a HyperLogLog sketch of their sites, merged by aggregation.
 Where the estimate lies too near the threshold to decide, the sites are
-counted exactly. A line on many sites is boilerplate: its first occurrence
-stays, all others go.
+counted exactly. Of a shared line the first occurrence stays, all others go.
 """
 
 from __future__ import annotations
@@ -14,41 +14,51 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.llm.frames import BREAKS, same, saved
+from cabcast.llm.frames import BREAK, BREAKS, same, saved
+
+#: A line of more words than this is long.
+LONG = 50
 
 
 def _line_hashes(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
-    """Every line with a word: its document, position, site and a 128-bit hash."""
+    """Every line with a word: its document, position, site, a 128-bit hash and whether it is long."""
     lines = docs.select(docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("content"),
                         F.coalesce(docs[site].cast("string"), F.lit("")).alias("site"),
                         F.posexplode(F.split(docs[text], "\n")).alias("pos", "raw"))
     line = F.btrim("raw", F.lit(BREAKS))
+    long = (F.length("line") > 2 * LONG) & (F.size(F.split("line", BREAK + "+", LONG + 1)) > LONG)
     return (lines.withColumn("line", line).where("line != ''")
             .select("id", "content", "site", "pos", F.xxhash64("line").alias("h1"),
-                    F.xxhash64(F.lit(1), "line").alias("h2")))
+                    F.xxhash64(F.lit(1), "line").alias("h2"), long.alias("long")))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, log_buckets: int = 12) -> DataFrame:
-    """Hashes (``h1``, ``h2``) of the lines that occur on ``min_sites`` sites or more."""
-    often = (lines.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min("site").alias("low"), F.max("site").alias("high"))
-             .where((F.col("n") >= min_sites) & ((F.col("low") != F.col("high")) | F.lit(min_sites <= 1))).select("h1", "h2"))
+    """Hashes (``h1``, ``h2``) of the lines on ``min_sites`` sites or more, and of the long ones on two or more."""
+    several = F.col("low") != F.col("high")
+    repeated = saved(lines.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min("site").alias("low"), F.max("site").alias("high"),
+                                                   F.bool_or("long").alias("long"))
+                     .select("h1", "h2", "n", several.alias("several"), (several & F.col("long")).alias("shared"))
+                     .where(F.col("shared") | (F.col("n") >= min_sites) & (F.col("several") | F.lit(min_sites <= 1))), "repeated_lines")
+    often = repeated.where("not shared").select("h1", "h2")
     sketched = saved(lines.join(often, ["h1", "h2"], "left_semi").groupBy("h1", "h2")
                      .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", log_buckets)).alias("sites")), "line_spread")
     margin = 1 + 4 * 1.04 / math.sqrt(2 ** log_buckets) * min_sites
     near = sketched.where(F.abs(F.col("sites") - min_sites) <= margin)
     exact = (lines.join(near, ["h1", "h2"], "left_semi").select("h1", "h2", "site").distinct()
              .groupBy("h1", "h2").count().where(F.col("count") >= min_sites))
-    return sketched.where(F.col("sites") > min_sites + margin).select("h1", "h2").unionByName(exact.select("h1", "h2"))
+    return (repeated.where("shared").select("h1", "h2")
+            .unionByName(sketched.where(F.col("sites") > min_sites + margin).select("h1", "h2"))
+            .unionByName(exact.select("h1", "h2")))
 
 
 def remove_boilerplate(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", site: str = "source",
                        min_sites: int = 10) -> DataFrame:
-    """Documents without the lines that ``min_sites`` sites or more share.
+    """Documents without the lines that ``min_sites`` sites or more share, or two if the line is long.
 
     Returns ``doc`` (a struct of all columns, with the cleaned text),
     ``n_lines`` (lines with a word) and ``n_removed``. Lines are compared
     without white space at their ends. Of each such line the occurrence with
-    the smallest document id stays, so a text copied to many sites survives
+    the smallest document id stays, so a text copied to other sites survives
     once. Null and blank texts have no lines and stay as they are; a null
     site counts as one site; repeated rows are treated alike.
     """

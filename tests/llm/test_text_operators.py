@@ -257,6 +257,15 @@ def test_boilerplate_lines_stay_once(spark):
     assert [(got[r[0]]["text"], got[r[0]]["n_removed"]) for r in rows[8:]] == [(r[1], 0) for r in rows[8:]]
 
 
+def test_long_lines_on_two_sites_stay_once(spark):
+    passage, limit = (" ".join((WORDS * 5)[:n]) for n in (51, 50))
+    rows = [(i, f"{prose(i, 20)}\n{passage}\n{limit}", "a" if i else "b") for i in range(6)]
+    got = {r["doc_id"]: r for r in boilerplate.remove_boilerplate(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).select("doc.*", "n_removed").collect()}
+    assert [got[i]["n_removed"] for i in range(6)] == [0] + [1] * 5
+    assert got[0]["text"] == rows[0][1] and got[3]["text"] == f"{prose(3, 20)}\n{limit}"
+
+
 def test_languages(spark, docs):
     samples = {"en": "the cat and the dog went to the house with their friends",
                "de": "der Hund und die Katze gingen mit ihren Freunden nach Hause",
