@@ -143,18 +143,22 @@ def _examples(text: str) -> Iterator[tuple[int, list[int]]]:
 
 
 def train(docs: DataFrame, *, text: str = "text", max_examples: int = 20_000, steps: int = 500) -> Field:
-    """Fit the weights by pseudo-likelihood on a sample of at most ``max_examples`` mentions.
+    """Fit the weights by pseudo-likelihood on a sample of at most ``max_examples`` examples.
 
-    The sample is drawn by hash from the mentions of all documents with a
-    digit. Weights start from, and are held to, a field in which likes agree.
+    The sample is drawn from the mentions of all distinct texts with a digit,
+    by a hash of text and place, so each has the same chance whatever it looks
+    like and however often its text is repeated. Weights start from, and are held to, a field in which likes agree.
     """
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield pd.DataFrame([x for t in batch["text"] for x in _examples(t)], columns=["label", "on"])
+            yield pd.DataFrame([(content, place, *x) for t, content in zip(batch["text"], batch["content"])
+                                for place, x in enumerate(_examples(t))], columns=["content", "place", "label", "on"])
 
     rows = (docs.select(docs[text].alias("text")).where(F.col("text").rlike("[0-9]"))
-            .mapInPandas(extract, "label int, on array<int>")
-            .orderBy(F.xxhash64("label", "on"), "label", "on").limit(max_examples).toPandas())
+            .withColumn("content", F.xxhash64("text"))
+            .mapInPandas(extract, "content long, place int, label int, on array<int>")
+            .select(F.xxhash64("content", "place").alias("draw"), "label", "on").distinct()
+            .orderBy("draw", "label", "on").limit(max_examples).toPandas())
     prior = np.zeros((_OWN + 2 * _LABELS, _LABELS))
     prior[_OWN + _LABELS:] = 4 * np.eye(_LABELS)
     weights = prior.copy()

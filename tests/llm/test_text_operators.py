@@ -319,6 +319,18 @@ def test_personal_data(spark):
     assert got[5]["spans"].endswith(f"phone:{start}:{start + 15}")
 
 
+def test_personal_data_is_learned_from_a_fair_sample(spark):
+    """All addresses and numbers are made up for the test."""
+    ips, phones = [f"host 10.20.30.{i}" for i in range(100, 250)], [f"call +49 30 1234{i}" for i in range(100, 250)]
+    rows = spark.createDataFrame([(t,) for t in ips + phones], "text string")
+    field = personal_data.train(rows, max_examples=100)
+    for text in (ips[0], phones[0]):
+        mention, = personal_data.certain(text)
+        assert field.own[personal_data._features(text, mention)].sum(axis=0).argmax() == mention.kind
+    copies = personal_data.train(rows.union(spark.createDataFrame([(ips[0],)] * 500, "text string")), max_examples=100)
+    assert all(np.array_equal(a, b) for a, b in zip(field, copies))
+
+
 def test_empty_tables(docs, scratch):
     none, tokenizer = docs.limit(0), definition("word_bpe_49k.json")
     results = [language.learn_profiles(none), personal_data.find_personal_data(none, personal_data.train(none)).collect(),
