@@ -1,11 +1,13 @@
 """Finding personal data with rules and a skip-chain conditional random field.
 
 Rules find what is certain: e-mail and network addresses, card and phone
-numbers. The field then labels the other long numbers of a document. Its
-nodes are all mentions in reading order; neighbours share a potential, and so
-do mentions with the same or nearly the same digits, however far apart. Loopy
-message passing thereby carries the label of a number that a rule knows to
-the places where it is written another way.
+numbers. The field then labels the other long numbers of a document, and the
+places where an e-mail address found by rule is spelled out ("name at host dot
+org"). Its nodes are all mentions in reading order; neighbours share a
+potential, and so do mentions with the same or nearly the same digits or the
+same address, however far apart. Loopy message passing thereby carries the
+label of a mention that a rule knows to the places where it is written another
+way.
 """
 
 from __future__ import annotations
@@ -32,6 +34,11 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"(?<![0-9])[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NUMBER = re.compile(r"(?<![0-9A-Za-z.-])\(?[0-9]++(?:[ ().-]{1,2}[0-9]++)*+(?![0-9A-Za-z])")
+# An address with its signs as words, in brackets or apart: "name at host dot org", "name [at] host . org".
+_DOT = r"(?:\s*+[\[({<]\s*+(?:dot|\.)\s*+[\])}>]\s*+|\s++(?:dot|\.)\s++|\.)"
+_AT = r"(?:\s*+[\[({<]\s*+(?:at|@)\s*+[\])}>]\s*+|\s++at\s++|\s*+@\s*+)"
+_SPELLED = re.compile(rf"(?<![a-z0-9._%+-])([a-z0-9._%+-]++(?:{_DOT}[a-z0-9._%+-]++){{0,3}}+){_AT}([a-z0-9-]++(?:{_DOT}[a-z0-9-]++)++)", re.I)
+_SPELLED_DOT = re.compile(_DOT, re.I)
 _MARK = re.compile(r"[0-9@]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _WORD_BEFORE = re.compile(r"([^\W\d_]+)[^\w]*$")
@@ -46,6 +53,7 @@ class Mention(NamedTuple):
     end: int
     kind: int
     digits: str
+    address: str = ""
 
 
 def luhn(digits: str) -> bool:
@@ -69,7 +77,7 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
 
 def certain(text: str) -> list[Mention]:
     """What the rules find, by start and kind."""
-    found = [Mention(a, b, 0, "") for a, b in _emails(text)]
+    found = [Mention(a, b, 0, "", text[a:b].lower()) for a, b in _emails(text)]
     for m in _IP.finditer(text):
         if all(len(x) <= 3 and int(x or 0) <= 255 for x in (p.lstrip("0") for p in m[0].split("."))):
             found.append(Mention(*m.span(), 1, _NOT_DIGIT.sub("", m[0])))
@@ -81,9 +89,24 @@ def certain(text: str) -> list[Mention]:
     return sorted(found)
 
 
+def _spelled(text: str, known: list[Mention]) -> Iterator[Mention]:
+    """Other spellings of the known addresses, apart from all that is known."""
+    addresses, at, k = {m.address for m in known if m.address}, 0, 0
+    taken = sorted((m.start, m.end) for m in known)
+    while addresses and (m := _SPELLED.search(text, at)):
+        while k < len(taken) and taken[k][1] <= m.start():
+            k += 1
+        address = "@".join(_SPELLED_DOT.sub(".", x) for x in m.groups()).lower()
+        new = address in addresses and not (k < len(taken) and taken[k][0] < m.end())
+        if new:
+            yield Mention(*m.span(), NONE, "", address)
+        at = m.end() if new else m.start(2)
+
+
 def mentions(text: str, known: list[Mention]) -> list[Mention]:
-    """The certain mentions and all other numbers of 7 to 19 digits, in reading order."""
-    taken, nodes, k = sorted((m.start, m.end) for m in known), list(known), 0
+    """The certain mentions, spelled-out addresses and all other numbers of 7 to 19 digits, in reading order."""
+    nodes, k = [*known, *_spelled(text, known)], 0
+    taken = sorted((m.start, m.end) for m in nodes)
     for m in _NUMBER.finditer(text):
         while k < len(taken) and taken[k][1] <= m.start():
             k += 1
@@ -94,11 +117,11 @@ def mentions(text: str, known: list[Mention]) -> list[Mention]:
 
 
 def skips(nodes: list[Mention]) -> list[tuple[int, int]]:
-    """Links each number to the last one before it that ends in the same nine digits."""
+    """Links each mention to the last one before it with the same address or the same nine final digits."""
     last, out = {}, []
     for i, m in enumerate(nodes):
-        key = m.digits[-9:]
-        if len(key) >= 7:
+        key = m.address or m.digits[-9:]
+        if m.address or len(key) >= 7:
             if key in last:
                 out.append((last[key], i))
             last[key] = i
@@ -123,8 +146,8 @@ class Field(NamedTuple):
 def _examples(text: str) -> Iterator[tuple[int, list[int]]]:
     """Label and features of each mention, given its neighbours' labels.
 
-    A number that resembles a certain one is no example: its label is what
-    the field is to find. Every certain mention occurs a second time without
+    What resembles a certain mention is no example: its label is what the
+    field is to find. Every certain mention occurs a second time without
     its telling marks, so that the field learns to do without them.
     """
     nodes = mentions(text, certain(text))
@@ -133,7 +156,7 @@ def _examples(text: str) -> Iterator[tuple[int, list[int]]]:
         likes[i].append(nodes[j].kind)
         likes[j].append(nodes[i].kind)
     for i, m in enumerate(nodes):
-        if m.kind == NONE and any(x != NONE for x in likes[i]):
+        if m.kind == NONE and (m.address or any(x != NONE for x in likes[i])):
             continue
         near = [_OWN + nodes[j].kind for j in (i - 1, i + 1) if 0 <= j < len(nodes)] + [_OWN + _LABELS + x for x in likes[i]]
         own = _features(text, m)

@@ -319,6 +319,18 @@ def test_personal_data(spark):
     assert got[5]["spans"].endswith(f"phone:{start}:{start + 15}")
 
 
+def test_spelled_out_addresses(spark):
+    """All addresses are made up for the test."""
+    spellings = ["jane.doe at example dot org", "Jane dot Doe [at] example [dot] org", "jane.doe (at) example.org", "jane.doe @ example . org"]
+    text = "Write to jane.doe@example.org. " + "".join(f"Or look at {x}. Then wait. " for x in spellings) + "Not john at example dot org, 5 pm."
+    rows = spark.createDataFrame([(1, text), (2, "Meet jane.doe at example dot org at 5.")], "doc_id long, text string")
+    got = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(rows, personal_data.train(rows)).collect()}
+    found = [tuple(map(int, x.split(":")[1:])) for x in got[1].split(",")]
+    assert [text[a:b] for a, b in found] == ["jane.doe@example.org", *spellings] and got[2] == ""
+    long = "a@b.c " + "x dot " * 50_000 + "y at " * 50_000 + "z." * 50_000
+    assert len(personal_data.mentions(long, personal_data.certain(long))) == 1
+
+
 def test_personal_data_is_learned_from_a_fair_sample(spark):
     """All addresses and numbers are made up for the test."""
     ips, phones = [f"host 10.20.30.{i}" for i in range(100, 250)], [f"call +49 30 1234{i}" for i in range(100, 250)]
