@@ -47,10 +47,23 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80 % of their runs of five words, keep the one with the smallest id."""
-    groups = jaccard_join.near_duplicates(docs)
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of documents that share 80 % of their runs of five words, keep the one with the smallest id.
+
+    Documents are told apart by id and text, so ids may be null or repeated:
+    of rows equal in both one stays, and a row with an id goes before one
+    without.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    ids = saved(keyed.select("row_key", "doc_id"), "row_keys")
+    repeated = saved(ids.groupBy("row_key").count().where("count > 1").select("row_key"), "repeated_rows")
+    single = (keyed.join(repeated, "row_key", "left_semi").groupBy("row_key")
+              .agg(F.min_by(F.struct(*docs.columns), F.xxhash64(*docs.columns)).alias("doc")).select("row_key", "doc.*"))
+    rows = keyed.join(repeated, "row_key", "left_anti").unionByName(single)
+    groups = jaccard_join.near_duplicates(rows, doc_id="row_key").select(F.col("doc_id").alias("row_key"), "component_id")
+    members = saved(groups.join(ids, "row_key"), "group_members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first"))
+    copies = members.join(first.select("first.row_key"), "row_key", "left_anti").select("row_key").distinct()
+    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

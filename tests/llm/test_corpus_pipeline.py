@@ -18,3 +18,13 @@ def test_stages_keep_columns_and_clean_documents(spark, sf0001):
             ids = left
     packed = corpus_pipeline.pack_sequences(spark, docs, sf0001)
     assert {r[0] for r in packed.select("doc_id").distinct().collect()} == {r[0] for r in docs.select("doc_id").distinct().collect()}
+
+
+def test_one_copy_stays_whatever_the_ids(spark, sf0001):
+    a, b, c, d = (" ".join(f"{name}{i}" for i in range(60)) for name in "abcd")
+    rows = [(1, a), (1, a), (None, a), (None, b), (None, b), (None, b + " more"), (5, c), (5, d), (3, c + " more"), (None, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.keep_one_of_each_group(spark, docs, sf0001).collect()]
+    kept_b = [r for r in left if r in ((None, b), (None, b + " more"))]
+    assert len(kept_b) == 1
+    assert sorted(left, key=str) == sorted([(1, a), *kept_b, (5, d), (3, c + " more"), (None, None), (7, "")], key=str)
