@@ -20,6 +20,9 @@ from cabcast.session import prepare
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
+#: Texts in a learned language score above this, even single words; most longer texts in other languages score below.
+LEAST_LANGUAGE_SCORE = 0.33
+
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """``n_chars`` follows the text where a stage has changed it."""
@@ -27,7 +30,7 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents in which no language is found: null texts and those without a letter.
+    """Drop documents in no learned language: null texts, those without a letter and those unlike every profile.
 
     If no document names its language there is nothing to tell them apart by,
     and every text with a letter stays.
@@ -36,7 +39,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct("*").alias("doc"), language.language(F.col("text"), profiles).alias("found"))
-    return found.where(F.col("found.lang_pred") != language.UNKNOWN).select("doc.*")
+    return found.where(F.col("found.score") >= LEAST_LANGUAGE_SCORE).select("doc.*")
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

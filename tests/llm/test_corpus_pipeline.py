@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from cabcast.llm.frames import saved
 
@@ -28,3 +30,15 @@ def test_one_copy_stays_whatever_the_ids(spark, sf0001):
     kept_b = [r for r in left if r in ((None, b), (None, b + " more"))]
     assert len(kept_b) == 1
     assert sorted(left, key=str) == sorted([(1, a), *kept_b, (5, d), (3, c + " more"), (None, None), (7, "")], key=str)
+
+
+def test_only_learned_languages_stay(spark, sf001):
+    """Documents without a label teach nothing: all Spanish ones, and a fifth of the others, some of them cut to a few words."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    unseen, held_out = F.col("lang") == "es", F.col("doc_id") % 5 == 0
+    short = F.when(held_out & ~unseen & (F.col("doc_id") % 2 == 0), F.substring_index("text", " ", 3)).otherwise(F.col("text"))
+    rows = docs.select("doc_id", short.alias("text"), F.when(~unseen & ~held_out, F.col("lang")).alias("lang"))
+    left = {r[0] for r in corpus_pipeline.keep_known_languages(spark, rows, sf001).select("doc_id").collect()}
+    spanish, others = ({r[0] for r in docs.where(x).select("doc_id").collect()} for x in (unseen, ~unseen))
+    assert others <= left
+    assert len(left & spanish) <= 0.2 * len(spanish)
