@@ -40,16 +40,18 @@ class Encoder:
     the tokenizer splits off by itself, so the ids of a text are those of its
     stretches in a row. Texts with other spacing around a space are encoded
     as a whole, unless the tokenizer drops white space: then any of it ends a
-    stretch. The memory of stretches is emptied when it is full.
+    stretch. The memory of stretches is emptied when it is full. The names of
+    special tokens in a text are those tokens, or with ``plain`` ordinary text.
     """
 
-    def __init__(self, tokenizer: str, remembered: int = 1_000_000):
+    def __init__(self, tokenizer: str, remembered: int = 1_000_000, plain: bool = False):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_str(tokenizer)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._tokenizer.encode_special_tokens = plain
         self._remembered = remembered
         self._model, self._names = self._tokenizer.model, _byte_names()
         # How the model is given a plain word after a space, such as " Ab".
@@ -64,7 +66,7 @@ class Encoder:
     @staticmethod
     def _safe(stretch: str) -> bool:
         body = stretch[1:] if stretch[0] == " " else stretch
-        return bool(body) and (body.isspace() or not (body[0].isspace() or body[-1].isspace()))
+        return bool(body) and not (body[0].isspace() or body[-1].isspace())
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -98,8 +100,14 @@ class Encoder:
             if marks not in known:
                 known[marks] = self._encode([marks])[0]
             known[x] = ids + known[marks]
-        for x, ids in zip(rest, self._encode(rest)):
-            known[x] = ids if self._drops or self._safe(x) or x.isspace() else None
+        for x, ids in zip(rest, self._encode(rest if self._drops else [x.removeprefix("\0") for x in rest])):
+            known[x] = ids if self._drops or x[0] == "\0" or self._safe(x) else None
+
+    def spelled(self) -> list[bytes]:
+        """The bytes that each id of a byte-level model stands for."""
+        byte = {name: b for b, name in self._names.items()}
+        names = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
+        return [bytes(byte.get(c, ord(c)) for c in name) for name in names]
 
     def __call__(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text. Few texts are split at a time, to hold few stretches in memory."""
@@ -119,13 +127,14 @@ class Encoder:
             yield from (b"".join(map(known.__getitem__, parts)) for parts in split)
             return
         for text in texts:
+            # White space at the end of a text is a stretch. Elsewhere it may join what follows.
             body = text.rstrip(" \t\n\r\x0b\x0c")
             parts = body.replace(" ", "\0 ").split("\0")
-            split.append(parts if len(body) == len(text) else [*parts, text[len(body):]])
+            split.append(parts if len(body) == len(text) else [*parts, "\0" + text[len(body):]])
         self._learn([x for x in set().union(*split) if x not in known])
         for text, parts in zip(texts, split):
             ids = [known[x] for x in parts]
-            whole = None in ids or "\0" in text or any(x == " " for x in parts[:-1])
+            whole = None in ids or "\0" in text
             yield self._encode([text])[0] if whole else b"".join(ids)
 
 

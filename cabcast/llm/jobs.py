@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.llm import (
+    alignment,
     boilerplate,
+    fill_in_middle,
     jaccard_join,
     language,
     line_quality,
@@ -14,6 +16,7 @@ from cabcast.llm import (
     nearest,
     packing,
     personal_data,
+    pieces,
     token_cache,
     toxicity,
 )
@@ -94,3 +97,28 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data in every document: by rule, and by likeness to what the rules find."""
     docs = _table(spark, data_dir, "documents")
     return personal_data.find_personal_data(docs, personal_data.train(docs))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece tokenizer line up over every document, and how usual each link is."""
+    found = alignment.alignment(F.col("text"), definition("byte_bpe_50k.json"), pieces.model_file("piece_bpe_32k.model"))
+    rows = (_table(spark, data_dir, "documents").select("doc_id", found.alias("found")).select("doc_id", "found.*")
+            .withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups"))
+    return alignment.score_links(rows).select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document encoded in pieces and decoded again, as digests."""
+    model = pieces.model_file("piece_bpe_32k.model")
+    encoded = _table(spark, data_dir, "documents").select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2(pieces.decode(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def filled_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end, and restored, as digests."""
+    found = _table(spark, data_dir, "documents").select(
+        "doc_id", fill_in_middle.rearrange(F.col("text"), F.col("doc_id")).alias("fim")).select("doc_id", "fim.*")
+    return found.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(fill_in_middle.restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"))

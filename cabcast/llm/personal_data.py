@@ -75,6 +75,10 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _place(m: Mention) -> tuple[int, int, int]:
+    return m.start, m.kind, m.end
+
+
 def certain(text: str) -> list[Mention]:
     """What the rules find, by start and kind."""
     found = [Mention(a, b, 0, "", text[a:b].lower()) for a, b in _emails(text)]
@@ -86,7 +90,7 @@ def certain(text: str) -> list[Mention]:
             digits = _NOT_DIGIT.sub("", m[0])
             if least <= len(digits) <= most and (kind != 2 or luhn(digits)):
                 found.append(Mention(*m.span(), kind, digits))
-    return sorted(found)
+    return sorted(found, key=_place)
 
 
 def _spelled(text: str, known: list[Mention]) -> Iterator[Mention]:
@@ -232,7 +236,7 @@ def label(field: Field, text: str, sure: float = 0.9) -> tuple[list[Mention], li
         return base, base
     likely = marginals(field, text, nodes)
     added = [m._replace(kind=int(p[:NONE].argmax())) for m, p in zip(nodes, likely) if m.kind == NONE and p[:NONE].max() >= sure]
-    return base, sorted(base + added)
+    return base, sorted(base + added, key=_place)
 
 
 def _written(found: list[Mention]) -> str:

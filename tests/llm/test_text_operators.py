@@ -57,7 +57,8 @@ def words(text: str | None) -> list[str]:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_gives_the_librarys_ids(name, odd_texts):
     texts = [t or "" for t in odd_texts] + [
-        "a ., b .. c. , d., e.", "İ! ’_ it's## İ_", " lead", "a  b", "don't 's", "é ́x", "q\n \n r", "a\xa0 b, c", "İI. ŉ", "  x ,", "A. B,\nC"]
+        "a ., b .. c. , d., e.", "İ! ’_ it's## İ_", " lead", "a  b", "don't 's", "é ́x", "q\n \n r", "a\xa0 b, c", "İI. ŉ", "  x ,", "A. B,\nC",
+        "a \xa0 \xa0 b", "a \n \n b", "a \xa0"]
     library = Tokenizer.from_str(definition(name))
     want = [np.asarray(x.ids, "<u4").tobytes() for x in library.encode_batch(texts, add_special_tokens=False)]
     encode = Encoder(definition(name), remembered=5)
@@ -106,6 +107,12 @@ def test_token_counts_come_from_the_cache(docs, odd_texts, scratch):
     assert docs.sparkSession.read.parquet(scratch + "/cache").count() == stored.count()
 
 
+def test_finds_that_start_together_are_ordered_by_kind():
+    """Made-up numbers and addresses: a card number and an address of a machine as names before an @."""
+    assert personal_data._written(personal_data.certain("4111111111111111@a.bc")) == "email:0:21,card:0:16"
+    assert personal_data._written(personal_data.certain("10.0.0.1@host.org")) == "email:0:17,ip:0:8"
+
+
 def test_mixture_meets_its_targets(docs, odd_texts):
     got = mixture.mix(docs).select("doc.doc_id", "doc.source", "size", "source_size", "target",
                                    (F.col("whole") * F.col("size") + F.col("part")).alias("taken")).collect()
