@@ -18,23 +18,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabcast.llm.encoder import Encoder
-from cabcast.llm.frames import saved
+from cabcast.llm.frames import in_parts, saved
 from cabcast.llm.pieces import PieceModel
 
 #: Linked id pairs that are broadcast to score texts, at about 40 bytes each; more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
 #: Windows of more bytes of ids are aligned each time, so that the memory of windows stays small.
 _LONGEST_KEPT = 256
+#: Texts aligned before their results are passed on.
+_AT_ONCE = 200
 _LINKS = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
 _KINDS = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64()]
 
 
 class Alignment(NamedTuple):
-    """Groups of a window, and its links: a pair of ids as one number for each."""
+    """Groups of a window, and its links: for each a pair of ids as one 64-bit number."""
 
     n_groups: int
     groups: str
-    links: np.ndarray
+    links: bytes
 
 
 Windows = list[tuple[bytes, bytes]]
@@ -43,7 +45,7 @@ Windows = list[tuple[bytes, bytes]]
 class Aligner:
     """Aligns texts by a byte-level tokenizer (a) and a piece model (b), which puts a space before each text."""
 
-    def __init__(self, tokenizer: str, model: bytes, remembered: int = 300_000):
+    def __init__(self, tokenizer: str, model: bytes, remembered: int = 100_000):
         self._a, self._b = Encoder(tokenizer, remembered, plain=True), PieceModel(model, remembered)
         self._spelled = self._a.spelled(), self._b.spelled
         self._sizes = [np.array([len(x) for x in spelled]) for spelled in self._spelled]
@@ -62,14 +64,14 @@ class Aligner:
         ends = [np.cumsum(sizes[x]) for sizes, x in zip(self._sizes, ids)]
         every, both = np.union1d(*ends), np.intersect1d(*ends)
         a, b = (x[np.searchsorted(e, every)] for x, e in zip(ids, ends))
-        links = a << 32 | b
+        links = (a << 32 | b).tobytes()
         names = [[self._numbers[i] for i in x.tolist()] for x in ids]
         cuts = [[0, *np.searchsorted(e, both, "right").tolist()] for e in ends]
         groups = [f"{','.join(names[0][i:j])}|{','.join(names[1][k:m])}"
                   for i, j, k, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
         last = ends[0][np.cumsum([len(x) // 4 for x, _ in windows]) - 1]
         at_link, at_group = ([0, *np.searchsorted(x, last, "right").tolist()] for x in (every, both))
-        return [Alignment(h - g, ";".join(groups[g:h]), links[i:j].copy())
+        return [Alignment(h - g, ";".join(groups[g:h]), links[8 * i:8 * j])
                 for g, h, i, j in zip(at_group, at_group[1:], at_link, at_link[1:])]
 
     def _exact(self, text: str, found: tuple[bytes, bytes]) -> bool:
@@ -133,10 +135,13 @@ def alignment(text: Column, tokenizer: str, model: bytes) -> Column:
     have no tokens.
     """
     @F.arrow_udf("n_a long, n_b long, n_groups long, groups string, n_links long, links array<struct<a: int, b: int, n: int>>")
-    def found(texts: pa.Array) -> pa.Array:
+    def found(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(part, in_parts(batches, _AT_ONCE))
+
+    def part(texts: pa.Array) -> pa.Array:
         rows, pairs = [], []
         for n_a, n_b, windows in aligner(tokenizer, model)([x or "" for x in texts.to_pylist()]):
-            links = np.concatenate([x.links for x in windows]) if windows else np.zeros(0, np.int64)
+            links = np.frombuffer(b"".join([x.links for x in windows]), np.int64)
             pairs.append(np.unique(links, return_counts=True))
             rows.append((n_a, n_b, sum([x.n_groups for x in windows]), ";".join([x.groups for x in windows]), len(links)))
         keys, counts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*pairs) if pairs else ([], [])))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,6 +44,13 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), body), 1)
 
 
+def in_parts(batches: Iterator[pa.Array], rows: int) -> Iterator[pa.Array]:
+    """Batches cut to at most so many rows, so that a task holds few results at a time."""
+    for batch in batches:
+        for i in range(0, max(1, len(batch)), rows):
+            yield batch.slice(i, rows)
+
+
 def same(left: Column, right: Column) -> Column:
     """Equality under which nulls are equal."""
     return left.eqNullSafe(right)

@@ -19,14 +19,21 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cabcast.llm.frames import in_parts
+
 #: The character that stands for a space in a piece.
 SPACE = "▁"
 _STRETCH = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 #: Stretches of more characters are encoded each time, so that the memory of stretches stays small.
 _LONGEST_KEPT = 64
+#: Marks that often follow a word, and start no piece with it.
+_MARKS = ",.;:!?"
+#: Texts handled before their results are passed on.
+_AT_ONCE = 200
 
 
 def model_file(name: str, folder: str | None = None) -> bytes:
@@ -49,7 +56,7 @@ codecs.register_error("replace_each_byte", _each_byte)
 class PieceModel:
     """A merge-type model with byte fallback, no normalisation and a space put before every text."""
 
-    def __init__(self, model: bytes, remembered: int = 300_000):
+    def __init__(self, model: bytes, remembered: int = 100_000):
         import ahocorasick
         from sentencepiece import SentencePieceProcessor
 
@@ -64,6 +71,8 @@ class PieceModel:
             raise ValueError("only models with byte fallback that keep texts as they are can be used")
         if any(SPACE in name.lstrip(SPACE) or "\n" in name for name in self._id):
             raise ValueError("only models whose pieces end before a space or line break can be used")
+        if not all(map(self._id.__contains__, set().union(*self._id))):
+            raise ValueError("only models that have each character of their pieces as a piece can be used")
         #: Characters that are neighbours in some piece: between any others, a text can be cut.
         self._joined = {x for name in self._id for x in zip(name, name[1:])}
         self._shorter = {x: next((x[:k] for k in range(len(x) - 1, 0, -1) if x[:k] in self._id), None) for x in self._id}
@@ -72,7 +81,7 @@ class PieceModel:
             self._matches.add_word(x, x)
         self._matches.make_automaton()
         self._width = max(map(len, self._id))
-        self.fits = lru_cache(1 << 18)(self._fits)
+        self.fits = lru_cache(1 << 17)(self._fits)
         self._remembered = remembered
         self._known: dict[str, bytes] = {}
         self._parts: dict[str, bytes] = {}
@@ -95,44 +104,43 @@ class PieceModel:
         """Whether merging two neighbours anew leaves them as they are."""
         return self.merged(before + piece) == ([before, piece] if before else [piece])
 
-    def _longest(self, text: str) -> str:
-        """The longest piece that a text starts with, or its first character if the model lacks that."""
-        _, piece = next(self._matches.iter_long(text[:self._width]), (0, ""))
-        return piece if piece and text.startswith(piece) else text[0]
-
     def split(self, text: str) -> list[str]:
-        """The pieces of a text; a character that the model lacks is a piece of its own."""
-        found, at, before, piece = [], 0, "", self._longest(text)
-        failed = bytearray(len(text) // 8 + 1)
+        """The pieces of a text whose characters are all pieces themselves."""
+        longest, fits, shorter, width, size = self._matches.iter_long, self.fits, self._shorter, self._width, len(text)
+        found, failed, at, before = [], None, 0, ""
+        piece = next(longest(text[:width]))[1]
         while True:
             while piece:
                 end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and self.fits(before, piece):
+                if not (failed and failed[end >> 3] >> (end & 7) & 1) and fits(before, piece):
                     break
-                piece = self._shorter.get(piece)
+                piece = shorter[piece]
             if piece:
                 found.append(piece)
-                if end == len(text):
+                if end == size:
                     return found
-                at, before, piece = end, piece, self._longest(text[end:end + self._width])
+                at, before, piece = end, piece, next(longest(text[end:end + width]))[1]
             else:
+                failed = failed or bytearray(size // 8 + 1)
                 failed[at >> 3] |= 1 << (at & 7)
                 last = found.pop()
-                at, before, piece = at - len(last), found[-1] if found else "", self._shorter.get(last)
+                at, before, piece = at - len(last), found[-1] if found else "", shorter[last]
 
     def _ids(self, text: str) -> bytes:
-        ids = []
-        for x in self.split(text):
-            ids += [self._id[x]] if x in self._id else [self._byte[b] for b in x.encode()]
+        """The ids of a text that holds no unknown character or is one."""
+        ids = [self._id[x] for x in self.split(text)] if text[0] in self._id else [self._byte[b] for b in text.encode()]
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _learn(self, stretch: str) -> bytes:
-        """The ids of a new stretch, cut where no piece can go on."""
-        cuts = [i for i, x in enumerate(zip(stretch, stretch[1:]), 1) if x not in self._joined]
-        parts = [stretch[a:b] for a, b in zip([0, *cuts], [*cuts, len(stretch)])]
+        """The ids of a new stretch, cut before the marks at its end, or wherever no piece can go on."""
+        word = stretch.rstrip(_MARKS)
+        parts = [word, stretch[len(word):]] if len(word) < len(stretch) else [word]
+        if not self._id.keys() >= set(stretch) or len(parts) == 2 and (word[-1:], parts[1][0]) in self._joined:
+            cuts = [i for i, x in enumerate(zip(stretch, stretch[1:]), 1) if x not in self._joined]
+            parts = [stretch[a:b] for a, b in zip([0, *cuts], [*cuts, len(stretch)])]
         for x in parts:
             if x not in self._parts:
-                self._parts[x] = self._ids(x)
+                self._parts[x] = self._ids(x) if x else b""
         ids = b"".join([self._parts[x] for x in parts])
         if len(stretch) > _LONGEST_KEPT:
             self._parts.clear()
@@ -181,10 +189,11 @@ def piece_model(model: bytes) -> PieceModel:
 def encode(text: Column, model: bytes) -> Column:
     """The piece ids of a text, without begin or end ids; none for a null or empty text."""
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        found = list(piece_model(model).encode([x or "" for x in texts.to_pylist()]))
-        ends = np.cumsum([0, *(len(x) // 4 for x in found)])
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in in_parts(batches, _AT_ONCE):
+            found = list(piece_model(model).encode([x or "" for x in texts.to_pylist()]))
+            ends = np.cumsum([0, *(len(x) // 4 for x in found)])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
     return ids(text)
 
@@ -192,7 +201,10 @@ def encode(text: Column, model: bytes) -> Column:
 def decode(ids: Column, model: bytes) -> Column:
     """The text that piece ids stand for; empty for null. Ids must be the model's own."""
     @F.arrow_udf("string")
-    def text(rows: pa.Array) -> pa.Array:
-        return pa.array([piece_model(model).decode(x or []) for x in rows.to_pylist()], pa.string())
+    def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for rows in in_parts(batches, _AT_ONCE):
+            every = rows.flatten().to_numpy().tolist()
+            ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_pylist()]).tolist()
+            yield pa.array([piece_model(model).decode(every[i:j]) for i, j in zip(ends, ends[1:])], pa.string())
 
     return text(ids)
