@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cabcast.llm.encoder import Encoder
 from cabcast.llm.frames import in_parts, saved
-from cabcast.llm.pieces import PieceModel
+from cabcast.llm.pieces import Memory, PieceModel
 
 #: Linked id pairs that are broadcast to score texts, at about 40 bytes each; more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
@@ -46,13 +46,12 @@ class Aligner:
     """Aligns texts by a byte-level tokenizer (a) and a piece model (b), which puts a space before each text."""
 
     def __init__(self, tokenizer: str, model: bytes, remembered: int = 100_000):
-        self._a, self._b = Encoder(tokenizer, remembered, plain=True), PieceModel(model, remembered)
+        self._a, self._b = Encoder(tokenizer, 3 * remembered, plain=True), PieceModel(model, remembered)
         self._spelled = self._a.spelled(), self._b.spelled
         self._sizes = [np.array([len(x) for x in spelled]) for spelled in self._spelled]
         self._spaced = [np.array([x[:1] == b" " for x in spelled]) for spelled in self._spelled]
         self._numbers = [str(i) for i in range(max(map(len, self._spelled)))]
-        self._remembered = remembered
-        self._known: dict[tuple[bytes, bytes], Alignment] = {}
+        self._known = Memory(remembered)
 
     def align(self, windows: Windows) -> list[Alignment]:
         """Group the tokens of each window, and link those that share a byte.
@@ -100,9 +99,8 @@ class Aligner:
             some = texts[i:i + 50]
             found = list(zip(self._a([" " + x for x in some]), self._b.encode(some)))
             windows = [self._windows(x) if self._exact(text, x) else [] for text, x in zip(some, found)]
-            if len(self._known) > self._remembered:
-                self._known.clear()
-            new = list({x for each in windows for x in each if x not in self._known})
+            self._known.age()
+            new = [x for x in set().union(*windows) if self._known[x] is None]
             if new:
                 self._known.update(zip(new, self.align(new)))
             for (a, b), each in zip(found, windows):

@@ -53,6 +53,27 @@ def _each_byte(error: UnicodeError) -> tuple[str, int]:
 codecs.register_error("replace_each_byte", _each_byte)
 
 
+class Memory(dict):
+    """Remembers the last so many entries that were looked up or added, and at most twice as many."""
+
+    def __init__(self, size: int):
+        super().__init__()
+        self._size, self._old = size, {}
+
+    def __missing__(self, key):
+        """An older entry becomes a new one; None if there is none."""
+        value = self._old.get(key)
+        if value is not None:
+            self[key] = value
+        return value
+
+    def age(self) -> None:
+        """Forget the oldest entries if there are too many. To be called between texts."""
+        if len(self) > self._size:
+            self._old = dict(self)
+            self.clear()
+
+
 class PieceModel:
     """A merge-type model with byte fallback, no normalisation and a space put before every text."""
 
@@ -82,9 +103,7 @@ class PieceModel:
         self._matches.make_automaton()
         self._width = max(map(len, self._id))
         self.fits = lru_cache(1 << 17)(self._fits)
-        self._remembered = remembered
-        self._known: dict[str, bytes] = {}
-        self._parts: dict[str, bytes] = {}
+        self._known, self._parts = Memory(remembered), Memory(remembered)
         self._spaced = {i for x, i in self._id.items() if x[0] == SPACE}
         #: The bytes that each id stands for in a text.
         self.spelled = [b"" if library.is_control(i) else " ⁇ ".encode() if library.is_unknown(i)
@@ -139,7 +158,7 @@ class PieceModel:
             cuts = [i for i, x in enumerate(zip(stretch, stretch[1:]), 1) if x not in self._joined]
             parts = [stretch[a:b] for a, b in zip([0, *cuts], [*cuts, len(stretch)])]
         for x in parts:
-            if x not in self._parts:
+            if self._parts[x] is None:
                 self._parts[x] = self._ids(x) if x else b""
         ids = b"".join([self._parts[x] for x in parts])
         if len(stretch) > _LONGEST_KEPT:
@@ -161,12 +180,11 @@ class PieceModel:
         """
         known = self._known
         for text in texts:
-            if len(known) > self._remembered:
-                known.clear()
-                self._parts.clear()
+            known.age()
+            self._parts.age()
             known[""] = b""
             stretches = self._stretches(text) if text else []
-            new = {x for x in stretches if x not in known}
+            new = [x for x in set(stretches) if known[x] is None]
             known.update([(x, self._learn(x)) for x in new])
             yield b"".join([known[x] for x in stretches])
             for x in new:
