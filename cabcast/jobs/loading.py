@@ -143,9 +143,7 @@ def upsert_trip_facts(spark: SparkSession, data_dir: str, window: str = "7 days"
     """Merge trip records batch by batch of delivery time into the stored facts."""
     inputs = Inputs(spark, data_dir)
     wh = _warehouse(spark, "upsert_trip_facts")
-    records = inputs.records
-    for start, end in loading.delivery_windows(records, window):
-        loading.merge_trip_batch(wh, loading.in_window(records, "delivered_at", start, end))
+    loading.merge_trip_deliveries(wh, inputs.records, window)
     return wh.read("taxi_facts").select("record_id", *[c for c in TRIP_FACT_COLUMNS
                                                        if c != "record_id"])
 

@@ -153,6 +153,20 @@ def _winning_intervals(right: DataFrame, time_col: str, fields: list[str],
     return with_near.select(*keys, _T, lo.alias("_lo"), hi.alias("_hi"), "_w")
 
 
+def winning_intervals(right: DataFrame, *, right_time: str, fields: list[str], tolerance_seconds: int,
+                      keys: list[str] | None = None) -> DataFrame:
+    """For each distinct right time, the left times to which it is the nearest, to be stored and joined later.
+
+    Returns ``keys``, ``fields``, ``first_time`` and ``last_time``, both
+    included. Intervals of one key never overlap, and each is at most twice
+    the tolerance long.
+    """
+    keys = keys or []
+    found = _winning_intervals(right, right_time, fields, tolerance_seconds, "nearest", keys)
+    return found.select(*keys, *[F.col("_w")[f].alias(f) for f in fields],
+                        F.timestamp_micros("_lo").alias("first_time"), F.timestamp_micros("_hi").alias("last_time"))
+
+
 def pick(left: DataFrame, right: DataFrame, *, left_time: str, right_time: str,
          fields: list[str], tolerance_seconds: int, direction: str = "nearest",
          how: str = "inner", keys: list[str] | None = None,

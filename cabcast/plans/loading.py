@@ -1,12 +1,11 @@
 """Pipelines over the warehouse: full refresh, daily loads and merges by key.
 
 * ``full_refresh`` lands the raw inputs, stages them, runs the quality gate
-  on the staged data, and only then drops and rewrites the six tables and
-  registers the trip-weather view. A failing check raises before any table
-  is touched.
+  on the staged data, and writes the six tables and the trip-weather view as
+  a new release. Readers keep the earlier tables until all are written.
 * ``load_day`` replaces one local day's partitions of the facts (dynamic
   partition overwrite), giving new trips ids above every stored id, and
-  reloads the time dimension from the distinct instants of the staged days. A rerun of a day
+  adds the day's new instants to the time dimension. A rerun of a day
   replaces the same partitions, so nothing doubles.
 * ``merge_trip_batch`` and ``merge_weather_batch`` fold a batch into the
   stored facts by key, rewriting only the day partitions the batch touches.
@@ -23,9 +22,11 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.functions.timeops import calendar_fields, epoch_to_instant, local_date
-from cabcast.plans import model, quality
-from cabcast.plans.warehouse import Warehouse, with_pickup_date, with_report_date
+from cabcast.functions.timeops import epoch_to_instant, local_date
+from cabcast.plans import model, quality, time_table
+from cabcast.plans.ledger import Ledger
+from cabcast.plans.stored_view import store_trip_weather_view
+from cabcast.plans.warehouse import STAR_TABLES, Warehouse, with_pickup_date, with_report_date
 from cabcast.schema import (
     STAGING_WEATHER_FIELDS,
     TRIP_FACT_COLUMNS,
@@ -55,7 +56,7 @@ def write_trip_facts(wh: Warehouse, records: DataFrame) -> DataFrame:
     before any fact carries them, so none is issued again after a stop.
     """
     base = wh.id_base()
-    facts = _frozen(wh, model.trip_facts(
+    facts = frozen(wh, model.trip_facts(
         records, ride_id=F.lit(base + 1) + F.monotonically_increasing_id()), "_build_trips")
     wh.mark_ids("build", facts)
     _write_trip_facts(wh, facts)
@@ -86,7 +87,8 @@ def full_refresh(wh: Warehouse, records: DataFrame, payloads: DataFrame, zones:
     """Land, stage, gate, then rebuild the star schema; report each table's rows.
 
     Raises ``quality.QualityCheckFailed`` (naming the check and its value)
-    before any table is dropped or replaced.
+    before any table is written. All new tables replace the earlier ones at
+    once, so a refresh that fails or is stopped at any step changes nothing.
     """
     spark = wh.spark
     trips_path = landing.land_trip_month(records, raw_root, *month, file_month=month)
@@ -99,29 +101,30 @@ def full_refresh(wh: Warehouse, records: DataFrame, payloads: DataFrame, zones:
     staged_weather = staged_reports(payloads)
     quality.enforce(quality.gate_checks(staged_trips, staged_weather, min_rows))
 
-    wh.drop()
-    wh.replace("staging_taxi", staged_trips)
-    wh.replace("staging_weather", staged_weather)
+    new = wh.new_release()
+    new.replace("staging_taxi", staged_trips)
+    new.replace("staging_weather", staged_weather)
     zone_text = landing.read_zone_text(spark, zones_path)
-    wh.replace("taxi_locations", zone_text.select(
+    new.replace("taxi_locations", zone_text.select(
         F.col("location_id").cast("smallint").alias("location_id"), "borough", "zone",
         "service_zone"), files=1)
-    wh.replace("time_table", model.time_dimension(records, payloads), sort_by=["time_column"])
-    write_trip_facts(wh, records)
-    write_weather_facts(wh, payloads)
-    wh.register_view(model.trip_weather_view(
-        wh.read("taxi_facts").select(*TRIP_FACT_COLUMNS),
-        wh.read("weather_facts").select(*WEATHER_FACT_COLUMNS)))
+    write_time_dimension(new, records, payloads)
+    # Nobody reads a release before it is published, so its ids can be marked after they are written.
+    _write_trip_facts(new, model.trip_facts(records))
+    new.mark_ids("build", new.read("taxi_facts"))
+    new.replace("quarantine_taxi", model.trip_fact_rejects(records))
+    write_weather_facts(new, payloads)
+    store_trip_weather_view(new)
+    wh.publish(new)
     counts = None
-    for t in ["staging_taxi", "staging_weather", "taxi_locations", "time_table", "taxi_facts",
-              "weather_facts"]:
+    for t in STAR_TABLES:
         one = wh.read(t).agg(F.count("*").cast("bigint").alias("row_count")).select(
             F.lit(t).alias("table_name"), "row_count")
         counts = one if counts is None else counts.unionByName(one)
     return counts
 
 
-def _frozen(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
+def frozen(wh: Warehouse, df: DataFrame, name: str) -> DataFrame:
     """Materialise ``df`` as a table of its own so a later overwrite cannot read itself."""
     wh.replace(name, df)
     return wh.read(name)
@@ -149,22 +152,14 @@ def load_day(wh: Warehouse, records: DataFrame, payloads: DataFrame, day: dt.dat
 
     base = wh.id_base()
     facts = model.trip_facts(day_trips, ride_id=F.lit(base + 1) + F.monotonically_increasing_id())
-    facts = _frozen(wh, with_pickup_date(facts), "_load_day_trips")
+    facts = frozen(wh, with_pickup_date(facts), "_load_day_trips")
     wh.mark_ids(f"day={day.isoformat()}", facts)
     wh.replace_partitions("taxi_facts", facts, **TRIP_FACT_LAYOUT, also=loaded)
     weather = with_report_date(model.weather_fact_columns(
         day_reports.where(model.complete_report())))
     wh.replace_partitions("weather_facts", weather, **WEATHER_FACT_LAYOUT, also=loaded)
 
-    # The day's distinct instants are kept per load, so reloading the dimension
-    # reads distinct instants (bounded by the seconds spanned), not every staged trip.
-    day_instants = model.staged_instants(day_trips, day_reports).distinct()
-    wh.replace_partitions("staged_instants", day_instants.withColumn("load_date", F.lit(day)),
-                          ["load_date"], also=loaded)
-    instants = wh.read("staged_instants").select("time_column").distinct()
-    fields = calendar_fields(F.col("time_column"))
-    times = instants.select("time_column", *[v.cast("int").alias(k) for k, v in fields.items()])
-    wh.replace("time_table", times, sort_by=["time_column"])
+    time_table.extend(wh, model.staged_instants(day_trips, day_reports))
     return (wh.read("taxi_facts").where(F.col("pickup_date") == F.lit(day))
             .select(*TRIP_FACT_COLUMNS))
 
@@ -206,11 +201,25 @@ def merge_trip_batch(wh: Warehouse, batch: DataFrame) -> None:
             cols.append(F.when(from_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
     cols.append(F.when(from_batch, F.col("b.pickup_date")).otherwise(F.col("s.pickup_date"))
                 .alias("pickup_date"))
-    merged = _frozen(wh, joined.where(keep).select(*cols), "_merge_trips")
+    merged = frozen(wh, joined.where(keep).select(*cols), "_merge_trips")
     wh.mark_ids(f"merge={base}", merged.where(F.col("ride_id") > base))
     wh.replace_partitions("taxi_facts", merged, **TRIP_FACT_LAYOUT, also=dates)
 
 
+def merge_trip_deliveries(wh: Warehouse, records: DataFrame, window: str = "7 days") -> None:
+    """Merge records batch by batch of delivery time, going on after the last batch that was merged.
+
+    A batch that was stopped midway is merged again, which changes nothing
+    that it had done.
+    """
+    merged = Ledger(wh.spark, f"{wh.root}/_merged_deliveries")
+    last = merged.last()
+    for start, end in delivery_windows(records, window):
+        if last is None or start.isoformat() >= last[0]:
+            merge_trip_batch(wh, in_window(records, "delivered_at", start, end))
+            merged.finish(end.isoformat())
+
+
 def _latest_then_smallest(facts: DataFrame) -> DataFrame:
     """Per instant: latest ``fetched_at`` wins, then the smallest fields in tie order.
 
@@ -258,7 +267,7 @@ def merge_weather_batch(wh: Warehouse, payloads: DataFrame, table: str = "weathe
     touched = stored.join(F.broadcast(dates), "report_date", "left_semi")
     both = touched.unionByName(incoming.select(*stored.columns))
     merged = with_report_date(_latest_then_smallest(both))
-    merged = _frozen(wh, merged, f"_merge_{table}")
+    merged = frozen(wh, merged, f"_merge_{table}")
     wh.replace_partitions(table, merged, **WEATHER_FACT_LAYOUT)
 
 

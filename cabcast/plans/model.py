@@ -95,11 +95,12 @@ def valid_amount_trips(records: DataFrame) -> DataFrame:
     return records.where(amounts_valid())
 
 
-def weather_fact_columns(reports: DataFrame) -> DataFrame:
-    """Rename staged reports to weather fact columns; the epoch becomes an instant."""
+def weather_fact_columns(reports: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Rename staged reports to weather fact columns; the epoch becomes an instant. ``extra`` columns are carried along."""
     return reports.select(
         epoch_to_instant(F.col("valid_time_gmt")).alias("time_column"),
-        *[F.col(src).alias(dst) for src, dst in WEATHER_FACT_NAMES.items()])
+        *[F.col(src).alias(dst) for src, dst in WEATHER_FACT_NAMES.items()],
+        *(extra or []))
 
 
 def complete_report() -> Column:

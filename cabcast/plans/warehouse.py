@@ -11,19 +11,21 @@ every executor can reach. Layout follows how the tables are read:
 * ``taxi_locations`` is small and written as one file.
 
 Day-partitioned tables are replaced a day at a time with dynamic partition
-overwrite, so reruns replace rather than add. A full refresh builds every
-DataFrame and runs the quality gate on the staged data before the first
-table is replaced.
+overwrite, so reruns replace rather than add. A full refresh writes all its
+tables as a release of their own, which one small write makes the current
+one: until then, readers have the earlier tables, whole.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabcast.functions.timeops import local_date
+from cabcast.plans.ledger import Ledger
 
 STAR_TABLES = ["staging_taxi", "staging_weather", "taxi_locations", "time_table", "taxi_facts",
                "weather_facts"]
@@ -32,21 +34,35 @@ ID_MARKS = "_ride_id_marks"
 
 
 class Warehouse:
-    """A database of Parquet tables rooted at ``root``."""
+    """A database of Parquet tables rooted at ``root``, or its current release if there is one."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        digest = hashlib.sha1(self.root.encode()).hexdigest()[:12]
-        self.database = database or f"cabcast_{digest}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} "
-                  f"LOCATION '{self.root}/_database'")
+        self._releases = Ledger(spark, f"{self.root}/_releases")
+        self.use_current()
+
+    def use_current(self) -> None:
+        """Turn to the release that was published last."""
+        last = self._releases.last()
+        self.home = last[0] if last else self.root
+        self.database = f"cabcast_{hashlib.sha1(self.home.encode()).hexdigest()[:12]}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.home}/_database'")
+
+    def new_release(self) -> Warehouse:
+        """An empty warehouse, for tables that are to replace all of this one's at once."""
+        return Warehouse(self.spark, f"{self.root}/release-{uuid.uuid4().hex}")
+
+    def publish(self, release: Warehouse) -> None:
+        """Make a release the current one, by a single small write."""
+        self._releases.finish(release.root)
+        self.use_current()
 
     def name(self, table: str) -> str:
         return f"{self.database}.{table}"
 
     def path(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self.home}/{table}"
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table))
@@ -116,6 +132,14 @@ class Warehouse:
                 session.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({values}) "
                             f"SELECT {nothing} WHERE false")
 
+    def replace_buckets(self, table: str, df: DataFrame, key: str, buckets: int) -> None:
+        """Replace a table's contents by one sorted file for each bucket of ``key``.
+
+        Tables with equally many buckets join on their keys without a shuffle.
+        """
+        (df.repartition(buckets, key).write.mode("overwrite").option("path", self.path(table)).format("parquet")
+         .bucketBy(buckets, key).sortBy(key).saveAsTable(self.name(table)))
+
     def append(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
         """Append rows; create the table on first use."""
         if not self.exists(table):
@@ -140,10 +164,10 @@ class Warehouse:
         mark = issued.agg(F.max("ride_id").alias("max_id")).where(F.col("max_id").isNotNull())
         self.replace_partitions(ID_MARKS, mark.withColumn("tag", F.lit(tag)), ["tag"])
 
-    def register_view(self, df: DataFrame) -> DataFrame:
-        """Register the trip-weather view: a named plan over the facts, not stored rows."""
-        df.createOrReplaceTempView(VIEW)
-        return self.spark.table(VIEW)
+    def store_view(self, sql: str) -> DataFrame:
+        """Store the trip-weather view in the catalog, where other sessions find it, and return its rows."""
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(VIEW)} AS {sql}")
+        return self.spark.table(self.name(VIEW))
 
 
 def with_pickup_date(trips: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from cabcast.functions.timeops import local_hour_start, local_to_instant
 from cabcast.plans import model
 from cabcast.operators import timejoin
-from cabcast.plans.loading import _frozen, merge_weather_batch
+from cabcast.plans.loading import frozen, merge_weather_batch
 from cabcast.plans.warehouse import Warehouse, with_pickup_date, with_report_date
 from cabcast.schema import TRIP_FACT_COLUMNS, WEATHER_FACT_COLUMNS, WEATHER_TIE_ORDER
 from cabcast.sources.weather import staged_reports
@@ -45,7 +45,7 @@ def ingest_trip_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
         passing = passing.join(stored, "record_id", "left_anti")
     base = wh.id_base()
     new = passing.withColumn("ride_id", F.lit(base + 1) + F.monotonically_increasing_id())
-    new = _frozen(wh, new.select(*TRIP_FACT_COLUMNS, "pickup_date"), "_ingest_batch")
+    new = frozen(wh, new.select(*TRIP_FACT_COLUMNS, "pickup_date"), "_ingest_batch")
     wh.mark_ids(f"batch={batch_id}", new)
     wh.append("taxi_facts", new, partition_by=["pickup_date"])
     rejected = one.where(~model.amounts_valid()).withColumn("batch_id", F.lit(batch_id))
@@ -237,7 +237,7 @@ def match_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     if wh.exists("match_trips"):
         facts = facts.join(wh.read("match_trips").select("record_id"), "record_id", "left_anti")
     # Materialised before the append, so later steps still see this batch's new trips.
-    facts = _frozen(wh, facts.select(*TRIP_FACT_COLUMNS, "pickup_date"), "_match_new_trips")
+    facts = frozen(wh, facts.select(*TRIP_FACT_COLUMNS, "pickup_date"), "_match_new_trips")
     wh.append("match_trips", facts, partition_by=["pickup_date"])
 
     stored_trips = wh.read("match_trips")
@@ -270,7 +270,7 @@ def match_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
                 .join(F.broadcast(dates), "pickup_date", "left_semi")
                 .join(affected, "record_id", "left_anti"))
         matched = kept.unionByName(matched.select(*kept.columns))
-    matched = _frozen(wh, matched, "_match_merge")
+    matched = frozen(wh, matched, "_match_merge")
     wh.replace_partitions("trip_weather_matches", matched, ["pickup_date"])
 
 
