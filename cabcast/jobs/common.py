@@ -8,6 +8,9 @@ from cabcast.plans import model
 from cabcast.session import prepare
 from cabcast.sources import tables
 
+#: The station whose reports stand for the whole city.
+CITY_STATION = "ST-0042:9:ZZ"
+
 
 class Inputs:
     """The landed tables of one data folder, read lazily, with the derived facts."""
@@ -32,6 +35,21 @@ class Inputs:
     def csv_lines(self) -> DataFrame:
         return tables.trip_csv_lines(self.spark, self.data_dir)
 
+    @property
+    def monthly_records(self) -> DataFrame:
+        """Trip records of several monthly files, each naming its ``file_month``."""
+        return tables.read_table(self.spark, self.data_dir, tables.TRIP_MONTHS)
+
+    @property
+    def station_payloads(self) -> DataFrame:
+        """Daily payloads of every weather station."""
+        return tables.read_table(self.spark, self.data_dir, tables.STATION_PAYLOADS)
+
+    @property
+    def zone_stations(self) -> DataFrame:
+        """The weather station that serves each zone."""
+        return tables.read_table(self.spark, self.data_dir, tables.ZONE_STATIONS)
+
     def trip_facts(self) -> DataFrame:
         return model.trip_facts(self.records)
 

@@ -11,8 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabcast.jobs.common import Inputs
-from cabcast.plans import loading
+from cabcast.jobs.common import CITY_STATION, Inputs
+from cabcast.plans import loading, model, periodic, stored_view, time_table
 from cabcast.plans.warehouse import Warehouse
 from cabcast.schema import STAGING_WEATHER_FIELDS, TRIP_FACT_COLUMNS, WEATHER_FACT_COLUMNS
 from cabcast.session import run_dir
@@ -171,3 +171,50 @@ def write_trip_weather_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
                       *[c for c in TRIP_FACT_COLUMNS if c not in ("record_id", "ride_id")],
                       *WEATHER_FACT_COLUMNS)
 
+
+def backfill_months(spark: SparkSession, data_dir: str, first_month: str = "2021-10", last_month: str = "2022-03",
+                    station: str = CITY_STATION) -> DataFrame:
+    """Load monthly trip files with a station's weather, each month gated on its own; one row for each month."""
+    inputs = Inputs(spark, data_dir)
+    first, last = (dt.date.fromisoformat(f"{m}-01") for m in (first_month, last_month))
+    return periodic.backfill_months(_warehouse(spark, "backfill_months"), inputs.monthly_records,
+                                    inputs.station_payloads.where(F.col("station") == station), first, last)
+
+
+def morning_load(spark: SparkSession, data_dir: str, station: str = CITY_STATION) -> DataFrame:
+    """Load all deliveries as the 7 am runs would have; new rows by run and by day of the fact."""
+    inputs = Inputs(spark, data_dir)
+    return periodic.morning_load(_warehouse(spark, "morning_load"), inputs.monthly_records,
+                                 inputs.station_payloads.where(F.col("station") == station))
+
+
+def extend_time_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the instants of each month in turn; the time dimension, with the month that added each instant."""
+    inputs = Inputs(spark, data_dir)
+    wh = _warehouse(spark, "extend_time_dimension")
+    trips = inputs.monthly_records
+    payloads = inputs.station_payloads.withColumn("file_month", F.trunc("obs_date", "month"))
+    for (month,) in trips.select("file_month").distinct().orderBy("file_month").collect():
+        instants = model.staged_instants(trips.where(F.col("file_month") == month),
+                                         staged_reports(payloads.where(F.col("file_month") == month)))
+        time_table.extend(wh, instants.withColumn("added_with", F.lit(month)))
+    return wh.read("time_table")
+
+
+def stored_trip_weather_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trip-weather view; the pickup times that each report matches, with their trips."""
+    inputs = Inputs(spark, data_dir)
+    wh = _warehouse(spark, "stored_trip_weather_view")
+    loading.write_trip_facts(wh, inputs.records)
+    loading.write_weather_facts(wh, inputs.payloads)
+    stored_view.store_trip_weather_view(wh)
+    return stored_view.stored_intervals(wh)
+
+
+def trips_with_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip with the stored calendar fields of its pickup and drop-off."""
+    inputs = Inputs(spark, data_dir)
+    wh = _warehouse(spark, "trips_with_calendar")
+    time_table.store_for_joins(wh, inputs.trip_facts(), model.time_dimension(inputs.records, inputs.payloads))
+    fields = [f"{end}_{c}" for end in ("pickup", "dropoff") for c in ("timestamp", *time_table.FIELDS)]
+    return time_table.with_calendar(wh).select("record_id", *fields)

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cabcast.jobs.common import Inputs
+from cabcast.jobs.common import CITY_STATION, Inputs
 from cabcast.plans import matching, model, zones
+from cabcast.schema import WEATHER_FACT_COLUMNS
 
 
 def trip_weather_view(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +61,17 @@ def trips_with_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 def paid_minus_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount paid beyond the metered fare per trip fact."""
     return matching.paid_minus_fare(Inputs(spark, data_dir).trip_facts())
+
+
+def trip_weather_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each trip of the monthly files with the nearest report of its pickup zone's own station."""
+    inputs = Inputs(spark, data_dir)
+    matched = matching.trip_weather_by_station(model.trip_facts(inputs.monthly_records), inputs.station_payloads, inputs.zone_stations)
+    return matched.select("record_id", "pickup_timestamp", "pickup_location_id", "station", *WEATHER_FACT_COLUMNS)
+
+
+def account_for_trip_records(spark: SparkSession, data_dir: str, station: str = CITY_STATION) -> DataFrame:
+    """What became of every record of each monthly file: matched, unmatched, a copy or rejected."""
+    inputs = Inputs(spark, data_dir)
+    weather = model.weather_facts(inputs.station_payloads.where(F.col("station") == station))
+    return matching.account_for_records(inputs.monthly_records, weather)

@@ -31,9 +31,14 @@ def rain_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather_audit.spells(Inputs(spark, data_dir).payloads)
 
 
-def load_staging_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every report of every payload with the nine staging fields."""
-    return weather.staged_reports(Inputs(spark, data_dir).payloads)
+def weather_reports_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every fetched version of each report, and which one the merge keeps."""
+    return weather_audit.corrected_reports(Inputs(spark, data_dir).payloads)
+
+
+def station_rain_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each pair of stations agrees that an hour was wet."""
+    return weather_audit.station_agreement(Inputs(spark, data_dir).station_payloads)
 
 
 def observations_for_date_range(spark: SparkSession, data_dir: str,

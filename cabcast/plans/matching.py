@@ -7,10 +7,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabcast.functions.timeops import local_date
+from cabcast.functions.timeops import local_to_instant
 from cabcast.operators import timejoin
+from cabcast.plans import model
 from cabcast.plans.model import MATCH_TOLERANCE_SECONDS, trip_weather
 from cabcast.schema import TRIP_FACT_COLUMNS, WEATHER_FACT_COLUMNS, WEATHER_TIE_ORDER
+from cabcast.sources.weather import flatten_reports
 
 TRIP_KEYS = ["ride_id", "record_id", "pickup_timestamp"]
 
@@ -73,9 +75,39 @@ def paid_minus_fare(trips: DataFrame) -> DataFrame:
                         (F.col("paid_amount") - F.col("fare_amount")).alias("paid_minus_fare"))
 
 
-def trip_weather_by_day(trips: DataFrame, weather: DataFrame) -> DataFrame:
-    """The trip-weather pairs with the local pickup date, for a day-partitioned table."""
-    matched = trip_weather(trips.select(*TRIP_FACT_COLUMNS), weather)
-    return matched.select(local_date(F.col("pickup_timestamp")).alias("pickup_date"),
-                          "record_id", "ride_id", *[c for c in matched.columns
-                                                    if c not in ("record_id", "ride_id")])
+def trip_weather_by_station(trips: DataFrame, payloads: DataFrame, zone_stations: DataFrame) -> DataFrame:
+    """Each trip fact with the nearest report of the station that serves its pickup zone.
+
+    Trips of zones without a station, or without one of its reports within
+    an hour, are left out. There are as many zones as the city has, so their
+    stations are sent to every task.
+    """
+    reports = flatten_reports(payloads, keep=["station"]).where(model.complete_report())
+    served = zone_stations.where("station is not null").select(F.col("location_id").alias("pickup_location_id"), "station")
+    return timejoin.pick(
+        trips.join(F.broadcast(served), "pickup_location_id"), model.weather_fact_columns(reports, extra=["station"]),
+        left_time="pickup_timestamp", right_time="time_column", fields=["time_column", *WEATHER_TIE_ORDER],
+        tolerance_seconds=MATCH_TOLERANCE_SECONDS, keys=["station"])
+
+
+def account_for_records(records: DataFrame, weather: DataFrame) -> DataFrame:
+    """What became of the records of each monthly file: rows and their exact total amount for each outcome.
+
+    The first that applies: a copy of another row, a missing or negative
+    amount, no distance, no report within an hour of the pickup, or matched.
+    Copies are counted by an aggregate, so a record delivered very often is no
+    single task's work.
+    """
+    told_apart = ["file_month", "record_id", "fare_amount", "total_amount", "trip_distance", "tpep_pickup_datetime"]
+    single = records.groupBy(*told_apart).agg(F.count("*").alias("rows")).withColumn(
+        "pickup_timestamp", local_to_instant(F.col("tpep_pickup_datetime")))
+    found = timejoin.pick(single, weather, left_time="pickup_timestamp", right_time="time_column", fields=["time_column"],
+                          tolerance_seconds=MATCH_TOLERANCE_SECONDS, how="left")
+    outcome = (F.when(F.col("fare_amount").isNull() | F.col("total_amount").isNull(), "missing_amount")
+               .when(model.amounts_suspect(), "negative_amount").when(F.col("trip_distance").isNull(), "missing_required")
+               .when(F.col("time_column").isNull(), "unmatched").otherwise("matched"))
+    each = F.explode(F.array(F.struct(outcome.alias("outcome"), F.lit(1).cast("long").alias("rows")),
+                             F.struct(F.lit("copy").alias("outcome"), (F.col("rows") - 1).alias("rows"))))
+    return (found.select("file_month", "total_amount", each.alias("part")).where("part.rows > 0")
+            .groupBy("file_month", "part.outcome")
+            .agg(F.sum("part.rows").alias("records"), F.sum(F.col("total_amount") * F.col("part.rows")).cast("decimal(22,2)").alias("paid")))

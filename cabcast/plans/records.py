@@ -113,9 +113,3 @@ def quarantine_reasons(records: DataFrame, zones: DataFrame,
                F.lit("outside_period")),
     )
     return (marked.select("record_id", F.explode(F.array_compact(reasons)).alias("reason")).distinct())
-
-
-def accepted_records(records: DataFrame, zones: DataFrame, **period) -> DataFrame:
-    """Distinct records breaking no rule."""
-    bad = quarantine_reasons(records, zones, **period).select("record_id").distinct()
-    return dedup_records(records).join(bad, "record_id", "left_anti")

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabcast.functions.timeops import instant_to_local, local_to_instant, weekday_sunday_first
+from cabcast.functions.timeops import instant_to_local, is_rush_hour, local_to_instant, weekday_sunday_first
 from cabcast.operators.regression import fixed_effects_slope
 
 QUANTILE_LEVELS = [0.01, 0.25, 0.5, 0.75, 0.99]
@@ -135,6 +135,17 @@ def rain_effect(hourly: DataFrame) -> DataFrame:
 
     ``hourly`` has one row per local clock hour with ``rides`` and ``wet``.
     """
+    return _rain_slope(hourly)
+
+
+def rain_effect_by_rush_hour(hourly: DataFrame) -> DataFrame:
+    """The same, fitted apart within and outside weekday rush hours; always two rows."""
+    rush = is_rush_hour(F.col("hour_start"))
+    fits = [_rain_slope(hourly.where(rush == F.lit(x))).select(F.lit(x).alias("rush_hour"), "*") for x in (False, True)]
+    return fits[0].unionByName(fits[1])
+
+
+def _rain_slope(hourly: DataFrame) -> DataFrame:
     local = instant_to_local(F.col("hour_start"))
     rows = hourly.where(F.col("wet").isNotNull()).select(
         "rides", F.col("wet").cast("int").alias("wet"),

@@ -17,8 +17,8 @@ from cabcast.functions.timeops import (
     local_to_instant,
 )
 from cabcast.operators.runs import consecutive_runs, number_runs, previous
-from cabcast.plans.model import complete_report
-from cabcast.schema import STAGING_WEATHER_FIELDS
+from cabcast.plans.model import complete_report, weather_fact_columns
+from cabcast.schema import STAGING_WEATHER_FIELDS, WEATHER_TIE_ORDER
 from cabcast.sources.weather import flatten_reports, staged_reports
 
 DEFAULT_PERIOD = (dt.datetime(2021, 1, 1), dt.datetime(2021, 2, 1))
@@ -147,6 +147,63 @@ def hourly_rides_and_weather(trips: DataFrame, payloads: DataFrame,
         "max_precip", (F.col("max_precip") > 0).alias("wet"))
 
 
-def local_hour_fields(df: DataFrame, col: str = "hour_start") -> DataFrame:
-    local = instant_to_local(F.col(col))
-    return df.withColumn("weekday", F.dayofweek(local) - 1).withColumn("hour", F.hour(local))
+def corrected_reports(payloads: DataFrame) -> DataFrame:
+    """Every fetched version of each report, with the one that a merge by report time keeps.
+
+    A version is a fetch time with the nine staging fields. ``kept`` goes to
+    the latest complete fetch, then to the smallest fields; ``readings``
+    counts the distinct field values at the instant, so above 1 there was a
+    correction.
+    """
+    renamed = weather_fact_columns(flatten_reports(payloads, keep=["fetched_at"]).where("valid_time_gmt is not null"), extra=["fetched_at"])
+    versions = renamed.distinct()
+    complete = F.lit(True)
+    for c in WEATHER_TIE_ORDER:
+        complete = complete & F.col(c).isNotNull()
+    rank = F.struct((-F.unix_micros("fetched_at")).alias("age"), *WEATHER_TIE_ORDER)
+    # Fields are compared as a struct, in which nulls are equal.
+    at_instant = versions.groupBy(F.col("time_column").alias("instant")).agg(
+        F.min(F.when(complete, rank)).alias("best"), F.size(F.collect_set(F.struct(*WEATHER_TIE_ORDER))).cast("long").alias("readings"))
+    return versions.join(at_instant, F.col("time_column") == F.col("instant")).select(
+        "time_column", "fetched_at", *WEATHER_TIE_ORDER, F.coalesce(complete & (rank == F.col("best")), F.lit(False)).alias("kept"), "readings")
+
+
+def station_agreement(payloads: DataFrame) -> DataFrame:
+    """For each pair of stations, how often both, one or none of them was wet in the hours that both report.
+
+    Hours are those of the instants, so the hour that local clocks repeat is two.
+    """
+    wet = (flatten_reports(payloads, keep=["station"]).where(complete_report())
+           .groupBy("station", F.floor(F.col("valid_time_gmt") / 3600).alias("hour_no"))
+           .agg((F.max("precip_hrly") > 0).alias("wet")))
+    a, b = (wet.select("hour_no", F.col("station").alias(f"station_{x}"), F.col("wet").alias(f"wet_{x}")) for x in "ab")
+    parts = {"both_wet": F.col("wet_a") & F.col("wet_b"), "only_a_wet": F.col("wet_a") & ~F.col("wet_b"),
+             "only_b_wet": ~F.col("wet_a") & F.col("wet_b"), "both_dry": ~F.col("wet_a") & ~F.col("wet_b")}
+    counted = (a.join(b, "hour_no").where("station_a < station_b").groupBy("station_a", "station_b")
+               .agg(F.count("*").alias("hours"), *[F.count_if(x).alias(name) for name, x in parts.items()]))
+    # Stations are few: their codes fit in one array.
+    codes = payloads.agg(F.array_sort(F.collect_set("station")).alias("codes"))
+    pairs = (codes.select("codes", F.explode("codes").alias("station_a")).select("station_a", F.explode("codes").alias("station_b"))
+             .where("station_a < station_b"))
+    return pairs.join(counted, ["station_a", "station_b"], "left").na.fill(0, ["hours", *parts])
+
+
+def rides_around_onset(hourly: DataFrame, before: int = 3, after: int = 6) -> DataFrame:
+    """Mean rides in the hours around the start of rain, against the dry hours of the same weekday and time.
+
+    ``hourly`` has a row for each clock hour with ``rides`` and ``wet``. Rain
+    starts in a wet hour whose previous hour was dry. Every start counts each
+    hour near it that the period and the comparison have.
+    """
+    local = instant_to_local(F.col("hour_start"))
+    hours = hourly.select("hour_start", "rides", "wet", F.dayofweek(local).alias("weekday"), F.hour(local).alias("hour"))
+    usual = hours.where("not wet").groupBy("weekday", "hour").agg(F.avg("rides").alias("usual"))
+    known = hours.join(usual, ["weekday", "hour"]).select("hour_start", "rides", "usual")
+    dry_before = hours.where("not wet").select((F.col("hour_start") + F.expr("INTERVAL 1 HOUR")).alias("hour_start"))
+    onsets = hours.where("wet").join(dry_before, "hour_start", "left_semi").select("hour_start")
+    offsets = hourly.sparkSession.range(-before, after + 1).select(F.col("id").cast("int").alias("hour_offset"))
+    near = onsets.select("hour_start", F.explode(F.sequence(F.lit(-before), F.lit(after))).alias("hour_offset")).select(
+        "hour_offset", F.timestamp_seconds(F.unix_seconds("hour_start") + 3600 * F.col("hour_offset")).alias("hour_start"))
+    means = near.join(known, "hour_start").groupBy("hour_offset").agg(
+        F.count("*").alias("hours"), F.avg("rides").alias("mean_rides"), F.avg("usual").alias("mean_usual"))
+    return offsets.join(means, "hour_offset", "left").na.fill(0, ["hours"])

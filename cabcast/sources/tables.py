@@ -8,6 +8,9 @@ TRIP_RECORDS = "trip_records"
 TRIP_CSV_LINES = "trip_csv_lines"
 WEATHER_PAYLOADS = "weather_payloads"
 ZONE_LOOKUP = "zone_lookup"
+TRIP_MONTHS = "trip_months"
+STATION_PAYLOADS = "station_payloads"
+ZONE_STATIONS = "zone_stations"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -186,8 +186,11 @@ def monitor_batch(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id: i
     per_hour = rows.groupBy("record_id", "delivery_hour").agg(F.count("*").alias("_n"))
     first = batch.groupBy("record_id").agg(
         F.date_trunc("hour", F.min("delivered_at")).alias("_first_hour"))
+    picked_up = batch.select("record_id", F.to_date("tpep_pickup_datetime").alias("pickup_date"))
     if wh.exists("monitor_seen"):
+        # Copies of a record have the same pickup, so only the batch's pickup dates are read.
         before = (wh.read("monitor_seen").where(F.col("batch_id") < batch_id)
+                  .join(F.broadcast(picked_up.select("pickup_date").distinct()), "pickup_date", "left_semi")
                   .select("record_id").distinct().withColumn("_seen", F.lit(True)))
         first = first.join(before, "record_id", "left")
     else:
@@ -202,8 +205,8 @@ def monitor_batch(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id: i
         "negative_amount", "missing_amount", "unknown_zone", "late")
     wh.replace_partitions("monitor_hourly", out.withColumn("batch_id", F.lit(batch_id)),
                           ["batch_id"])
-    seen = batch.select("record_id").distinct().withColumn("batch_id", F.lit(batch_id))
-    wh.replace_partitions("monitor_seen", seen, ["batch_id"])
+    seen = picked_up.distinct().withColumn("batch_id", F.lit(batch_id))
+    wh.replace_partitions("monitor_seen", seen, ["batch_id", "pickup_date"])
 
 
 def stream_quality_monitor(spark: SparkSession, trips: DataFrame, zones: DataFrame,
@@ -221,8 +224,8 @@ def match_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Fold a mixed batch of trips and payloads into the match table.
 
     New reports are stored under the batch id; new passing trips are
-    stored once. The trips to (re)match are the new ones plus stored trips
-    within an hour of any new report, so a trip held for want of reports,
+    stored once. The trips to (re)match are all of the batch, also those that
+    a stopped run of it had stored, plus stored trips within an hour of any new report, so a trip held for want of reports,
     or matched before a corrected report arrived, is matched again against
     every report known so far. Matches are replaced per record.
     """
@@ -234,11 +237,12 @@ def match_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
 
     one = trips.dropDuplicates(["record_id"]).where(model.amounts_valid())
     facts = with_pickup_date(model.trip_fact_columns(one, ride_id=F.lit(None).cast("bigint")))
+    facts = facts.select(*TRIP_FACT_COLUMNS, "pickup_date")
+    new = facts
     if wh.exists("match_trips"):
-        facts = facts.join(wh.read("match_trips").select("record_id"), "record_id", "left_anti")
-    # Materialised before the append, so later steps still see this batch's new trips.
-    facts = frozen(wh, facts.select(*TRIP_FACT_COLUMNS, "pickup_date"), "_match_new_trips")
-    wh.append("match_trips", facts, partition_by=["pickup_date"])
+        stored = wh.read("match_trips").join(F.broadcast(facts.select("pickup_date").distinct()), "pickup_date", "left_semi")
+        new = facts.join(stored.select("record_id"), "record_id", "left_anti")
+    wh.append("match_trips", frozen(wh, new, "_match_new_trips"), partition_by=["pickup_date"])
 
     stored_trips = wh.read("match_trips")
     all_reports = wh.read("match_reports").select(*WEATHER_FACT_COLUMNS)

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-TABLES = ["trip_records", "trip_csv_lines", "weather_payloads", "zone_lookup"]
+TABLES = ["trip_records", "trip_csv_lines", "weather_payloads", "zone_lookup",
+          "trip_months", "station_payloads", "zone_stations"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
