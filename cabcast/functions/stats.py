@@ -7,16 +7,14 @@ ignored.
 
 Exact quantiles are found from a value histogram rather than by holding a
 column's values in one task: values are unpivoted and counted per (column,
-value), which collapses repeats on the map side, a running sum over the
-sorted distinct values gives each value's rank range, and each quantile
-reads the one or two values whose rank range holds its position. The
-running sum sees distinct values, not rows. ``approx_rel_error`` switches to
-Spark's ``percentile_approx`` for columns of unbounded cardinality.
+value), which collapses repeats on the map side, and each quantile reads the
+one or two values at its position, found through coarse bins of the values.
+``approx_rel_error`` switches to Spark's ``percentile_approx``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -52,33 +50,37 @@ def moments(df: DataFrame, columns: list[str]) -> DataFrame:
         for i, c in enumerate(columns)])).alias("m")).select("m.*")
 
 
+def _bin(value: Column) -> Column:
+    """A number that never falls as the value rises; values that share one differ by less than 0.3 %."""
+    return (F.signum(value) * F.floor(F.least(F.log2(1 + F.abs(value)), F.lit(2000.0)) * 256)).cast("int")
+
+
 def exact_quantiles(values: DataFrame, counts: DataFrame,
                     quantiles: dict[str, float] = QUANTILES) -> DataFrame:
-    """Interpolated quantiles per column from a histogram of distinct values."""
-    hist = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
-    order = Window.partitionBy("column_name").orderBy("value").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    ranked = hist.select("column_name", "value",
-                         (F.sum("n").over(order) - F.col("n")).alias("first_rank"),
-                         F.sum("n").over(order).alias("end_rank"))
-    targets = counts.where(F.col("count") > 0).select(
-        "column_name",
-        F.explode(F.array(*[F.struct(F.lit(k).alias("q_name"),
-                                     (F.lit(q) * (F.col("count") - 1)).alias("pos"))
-                            for k, q in quantiles.items()])).alias("t")).select(
-        "column_name", "t.q_name", "t.pos")
-    targets = targets.select("*", F.floor("pos").alias("lo"), F.ceil("pos").alias("hi"))
-    lo = ranked.alias("a")
-    hi = ranked.alias("b")
-    picked = (targets
-              .join(lo, (targets.column_name == F.col("a.column_name"))
-                    & (F.col("a.first_rank") <= targets.lo) & (targets.lo < F.col("a.end_rank")))
-              .join(hi, (targets.column_name == F.col("b.column_name"))
-                    & (F.col("b.first_rank") <= targets.hi) & (targets.hi < F.col("b.end_rank")))
-              .select(targets.column_name, "q_name",
-                      (F.col("a.value") + (F.col("pos") - F.col("lo"))
-                       * (F.col("b.value") - F.col("a.value"))).alias("value")))
-    return picked.groupBy("column_name").pivot("q_name", list(quantiles)).agg(F.first("value"))
+    """Interpolated quantiles per column from a histogram of distinct values.
+
+    Running totals over coarse bins tell in which bin each rank lies; only
+    the distinct values of those bins are put in order. So no task holds or
+    sorts all values of a column.
+    """
+    hist = values.groupBy("column_name", "value").agg(F.count("*").alias("n")).withColumn("bin", _bin(F.col("value")))
+    up_to = Window.partitionBy("column_name").orderBy("bin")
+    bins = hist.groupBy("column_name", "bin").agg(F.sum("n").alias("total")).withColumn(
+        "start", F.sum("total").over(up_to) - F.col("total"))
+    position = F.array(*[F.struct(F.lit(k).alias("q_name"), (F.lit(q) * (F.col("count") - 1)).alias("pos")) for k, q in quantiles.items()])
+    ranks = (counts.where(F.col("count") > 0).select("column_name", F.explode(position).alias("t")).select("column_name", "t.*")
+             .select("*", F.explode(F.array(F.floor("pos"), F.ceil("pos"))).alias("rank")).distinct())
+    wanted = ranks.join(bins, "column_name").where((F.col("start") <= F.col("rank")) & (F.col("rank") < F.col("start") + F.col("total")))
+    wanted = wanted.select("column_name", "bin", "q_name", "pos", "rank", (F.col("rank") - F.col("start")).alias("inner_rank"))
+    order = Window.partitionBy("column_name", "bin").orderBy("value")
+    # A few ranks for each column: small enough to send to every task.
+    near = hist.join(F.broadcast(wanted.select("column_name", "bin").distinct()), ["column_name", "bin"], "left_semi")
+    ranked = near.withColumn("last", F.sum("n").over(order))
+    found = ranked.join(F.broadcast(wanted), ["column_name", "bin"]).where(
+        (F.col("last") - F.col("n") <= F.col("inner_rank")) & (F.col("inner_rank") < F.col("last")))
+    low, high = F.min_by("value", "rank"), F.max_by("value", "rank")
+    value = (low + (F.first("pos") - F.min("rank")) * (high - low)).alias("value")
+    return found.groupBy("column_name", "q_name").agg(value).groupBy("column_name").pivot("q_name", list(quantiles)).agg(F.first("value"))
 
 
 def describe(df: DataFrame, columns: list[str], approx_rel_error: float | None = None) -> DataFrame:

@@ -35,19 +35,9 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the facts whose reference has no parent in the dimensions."""
     inputs = Inputs(spark, data_dir)
-    trips = inputs.trip_facts()
-    weather = inputs.weather_facts()
-    times = model.time_dimension(inputs.records, inputs.payloads)
-    zones = model.zone_dimension(inputs.zones)
-    refs = [
-        (trips, "taxi_facts.pickup_timestamp", "pickup_timestamp", times, "time_table.time_column", "time_column"),
-        (trips, "taxi_facts.dropoff_timestamp", "dropoff_timestamp", times, "time_table.time_column", "time_column"),
-        (trips, "taxi_facts.pickup_location_id", "pickup_location_id", zones, "taxi_locations.location_id", "location_id"),
-        (trips, "taxi_facts.drop_off_location_id", "drop_off_location_id", zones, "taxi_locations.location_id", "location_id"),
-        (weather, "weather_facts.time_column", "time_column", times, "time_table.time_column", "time_column"),
-    ]
-    out = None
-    for child, cname, ccol, parent, pname, pcol in refs:
-        one = quality.reference_audit(child, cname, ccol, parent, pname, pcol)
-        out = one if out is None else out.unionByName(one)
-    return out
+    time, zone = "time_table.time_column", "taxi_locations.location_id"
+    trips = {"pickup_timestamp": time, "dropoff_timestamp": time, "pickup_location_id": zone, "drop_off_location_id": zone}
+    children = [(inputs.trip_facts(), {c: (f"taxi_facts.{c}", parent) for c, parent in trips.items()}),
+                (inputs.weather_facts(), {"time_column": ("weather_facts.time_column", time)})]
+    return quality.reference_audit(children, {time: model.staged_instants(inputs.records, staged_reports(inputs.payloads)),
+                                              zone: inputs.zones.select("location_id")})

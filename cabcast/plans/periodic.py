@@ -38,9 +38,8 @@ def backfill_months(wh: Warehouse, records: DataFrame, payloads: DataFrame, firs
     month's; one that fails keeps what it had. Returns one row for each month.
     """
     spark = wh.spark
-    months = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 MONTH"))).alias("file_month"))
-    if first > last:
-        months = months.where("false")
+    months = spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(max(first, last)), F.expr("INTERVAL 1 MONTH"))).alias(
+        "file_month")).where(F.col("file_month") <= F.lit(last))
     trips = records.where(F.col("file_month").between(F.lit(first), F.lit(last)))
     reports = flatten_reports(payloads.where(F.col("obs_date").between(F.lit(first), F.last_day(F.lit(last)))), keep=["obs_date"]).withColumn(
         "file_month", F.trunc("obs_date", "month")).drop("obs_date")

@@ -9,7 +9,7 @@ references to the dimensions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.plans.model import amounts_valid
@@ -106,19 +106,32 @@ def key_audit(df: DataFrame, table: str, key: str) -> DataFrame:
          & (F.col("null_keys") == 0)).alias("passed"))
 
 
-def reference_audit(child: DataFrame, child_name: str, child_col: str,
-                    parent: DataFrame, parent_name: str, parent_col: str) -> DataFrame:
-    """Child rows whose non-null value is absent from the parent column.
+def reference_audit(children: list[tuple[DataFrame, dict[str, tuple[str, str]]]], parents: dict[str, DataFrame]) -> DataFrame:
+    """Rows and distinct values of each reference that its parent lacks.
 
-    The child is first reduced to (value, rows), so the anti join sees
-    distinct values only; a parent value present twice still counts once.
+    ``children`` names the references of each child table, by column:
+    ``(child, parent)``; ``parents`` has a table of one column for each
+    parent. Times and whole numbers are compared as numbers. Each child is
+    read once, whatever number of references it has, and is reduced to its
+    distinct values before they are looked up. Nulls are not looked up.
     """
-    values = (child.where(F.col(child_col).isNotNull())
-              .groupBy(F.col(child_col).alias("_v")).agg(F.count("*").alias("_n")))
-    parents = parent.select(F.col(parent_col).alias("_v")).distinct()
-    orphans = values.join(parents, "_v", "left_anti")
-    agg = orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("orphan_rows"),
-                      F.count("*").cast("bigint").alias("orphan_values"))
-    return agg.select(F.lit(child_name).alias("child"), F.lit(parent_name).alias("parent"),
-                      "orphan_rows", "orphan_values",
-                      (F.col("orphan_rows") == 0).alias("passed"))
+    def number(df: DataFrame, column: str) -> Column:
+        is_time = df.schema[column].dataType.typeName() == "timestamp"
+        return F.unix_micros(column) if is_time else F.col(column).cast("long")
+
+    values, names = None, []
+    for df, references in children:
+        names += references.values()
+        each = df.select(F.explode(F.array(*[
+            F.struct(F.lit(child).alias("child"), F.lit(parent).alias("parent"), number(df, column).alias("value"))
+            for column, (child, parent) in references.items()])).alias("r")).select("r.*").where("value is not null")
+        values = each if values is None else values.unionByName(each)
+    known = None
+    for name, df in parents.items():
+        some = df.select(F.lit(name).alias("parent"), number(df, df.columns[0]).alias("value")).distinct()
+        known = some if known is None else known.unionByName(some)
+    orphans = (values.groupBy("child", "parent", "value").agg(F.count("*").alias("rows")).join(known, ["parent", "value"], "left_anti")
+               .groupBy("child", "parent").agg(F.sum("rows").alias("orphan_rows"), F.count("*").alias("orphan_values")))
+    every = values.sparkSession.createDataFrame(names, "child string, parent string")
+    return (every.join(orphans, ["child", "parent"], "left").na.fill(0, ["orphan_rows", "orphan_values"])
+            .withColumn("passed", F.col("orphan_rows") == 0))
