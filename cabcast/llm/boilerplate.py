@@ -1,8 +1,9 @@
 """Line deduplication by the number of distinct sites that carry a line.
 
 A long line is shared as soon as two sites carry it; a short one, which sites
-may well write independently, only on many. Hashes of lines are counted first; only lines seen often enough to reach the
-threshold get a HyperLogLog sketch of their sites, merged by aggregation.
+may well write independently, only on many. Hashes of lines are counted first;
+only lines seen often enough to reach the threshold are looked up again and
+get a HyperLogLog sketch of their sites, merged by aggregation.
 Where the estimate lies too near the threshold to decide, the sites are
 counted exactly. Of a shared line the first occurrence stays, all others go.
 """
@@ -18,12 +19,14 @@ from cabcast.llm.frames import BREAK, BREAKS, same, saved
 
 #: A line of more words than this is long.
 LONG = 50
+#: Parts into which the occurrences of each line are dealt, since one line may hold many of all.
+PARTS = 16
 
 
 def _line_hashes(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFrame:
     """Every line with a word: its document, position, site, a 128-bit hash and whether it is long."""
     lines = docs.select(docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("content"),
-                        F.coalesce(docs[site].cast("string"), F.lit("")).alias("site"),
+                        F.xxhash64(F.coalesce(docs[site].cast("string"), F.lit(""))).alias("site"),
                         F.posexplode(F.split(docs[text], "\n")).alias("pos", "raw"))
     line = F.btrim("raw", F.lit(BREAKS))
     long = (F.length("line") > 2 * LONG) & (F.size(F.split("line", BREAK + "+", LONG + 1)) > LONG)
@@ -33,22 +36,22 @@ def _line_hashes(docs: DataFrame, doc_id: str, text: str, site: str) -> DataFram
 
 
 def widespread_lines(lines: DataFrame, min_sites: int, log_buckets: int = 12) -> DataFrame:
-    """Hashes (``h1``, ``h2``) of the lines on ``min_sites`` sites or more, and of the long ones on two or more."""
+    """The occurrences of lines on ``min_sites`` sites or more, and of the long ones on two or more."""
     several = F.col("low") != F.col("high")
     repeated = saved(lines.groupBy("h1", "h2").agg(F.count("*").alias("n"), F.min("site").alias("low"), F.max("site").alias("high"),
                                                    F.bool_or("long").alias("long"))
                      .select("h1", "h2", "n", several.alias("several"), (several & F.col("long")).alias("shared"))
-                     .where(F.col("shared") | (F.col("n") >= min_sites) & (F.col("several") | F.lit(min_sites <= 1))), "repeated_lines")
-    often = repeated.where("not shared").select("h1", "h2")
-    sketched = saved(lines.join(often, ["h1", "h2"], "left_semi").groupBy("h1", "h2")
-                     .agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", log_buckets)).alias("sites")), "line_spread")
+                     .where(F.col("shared") | (F.col("n") >= min_sites) & (F.col("several") | F.lit(min_sites <= 1)))
+                     .select("h1", "h2", "shared"), "repeated_lines")
+    again = saved(lines.drop("long").join(repeated, ["h1", "h2"]), "repeated_occurrences")
+    often = again.where("not shared")
+    sketched = saved(often.groupBy("h1", "h2").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", log_buckets)).alias("sites")), "line_spread")
     margin = 1 + 4 * 1.04 / math.sqrt(2 ** log_buckets) * min_sites
-    near = sketched.where(F.abs(F.col("sites") - min_sites) <= margin)
-    exact = (lines.join(near, ["h1", "h2"], "left_semi").select("h1", "h2", "site").distinct()
+    near = sketched.where(F.abs(F.col("sites") - min_sites) <= margin).select("h1", "h2")
+    exact = (often.join(near, ["h1", "h2"], "left_semi").select("h1", "h2", "site").distinct()
              .groupBy("h1", "h2").count().where(F.col("count") >= min_sites))
-    return (repeated.where("shared").select("h1", "h2")
-            .unionByName(sketched.where(F.col("sites") > min_sites + margin).select("h1", "h2"))
-            .unionByName(exact.select("h1", "h2")))
+    wide = sketched.where(F.col("sites") > min_sites + margin).select("h1", "h2").unionByName(exact.select("h1", "h2"))
+    return again.where("shared").unionByName(often.join(wide, ["h1", "h2"], "left_semi").select(again.columns)).drop("shared")
 
 
 def remove_boilerplate(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", site: str = "source",
@@ -63,11 +66,10 @@ def remove_boilerplate(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "
     site counts as one site; repeated rows are treated alike.
     """
     lines = saved(_line_hashes(docs, doc_id, text, site), "line_hashes")
-    wide = saved(widespread_lines(lines, min_sites), "widespread_lines")
-    found = lines.join(wide, ["h1", "h2"])
+    found = saved(widespread_lines(lines, min_sites), "widespread_lines").withColumn("part", F.pmod(F.col("content"), F.lit(PARTS)))
     place = F.struct("id", "content", "pos")
-    first = found.groupBy("h1", "h2").agg(F.min(place).alias("first"))
-    extra = (found.join(first, ["h1", "h2"]).where(place != F.col("first"))
+    first = found.groupBy("h1", "h2").agg(F.min(place).alias("first")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    extra = (found.join(first.withColumn("part", F.col("part").cast("long")), ["h1", "h2", "part"]).where(place != F.col("first"))
              .groupBy("id", "content").agg(F.collect_set("pos").alias("gone")))
     counts = (F.size(F.filter(F.split(F.col(f"doc.{text}"), "\n"), lambda x: F.btrim(x, F.lit(BREAKS)) != "")))
     rows = docs.select(F.struct("*").alias("doc"))

@@ -28,6 +28,8 @@ _BREAK = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 BANDS, ROWS = 24, 3
 #: Texts of one pack; larger groups are split into pairs of chunks of this size.
 PACK = 1024
+#: Places in packs that are sent to every task, at about 60 bytes each, so that only texts with candidates move.
+BROADCAST_PLACES = 1_000_000
 #: Inverted lists of at least this length may be probed instead of merged.
 LONG = 64
 
@@ -147,6 +149,10 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
                      F.when(small, F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.xxhash64("component")).alias("pack"),
                      F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j")))
 
+    dealt = saved(dealt, "packs")
+    if dealt.count() <= BROADCAST_PLACES:
+        dealt = F.broadcast(dealt)
+
     def search(table: pa.Table) -> pa.Table:
         ids = table.column("node")
         found = [shingles(x.as_py(), width) for x in table.column("text")]

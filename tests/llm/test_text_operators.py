@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -358,3 +359,34 @@ def test_empty_tables(docs, scratch):
                boilerplate.remove_boilerplate(none).collect(), line_quality.assess(none).collect(),
                nearest.nearest(none.select("doc_id", F.array(F.lit(1.0)).alias("e")), F.lit(True), vec_id="doc_id", embedding="e").collect()]
     assert not any(results)
+
+
+def test_widespread_lines_are_those_of_a_plain_count(spark):
+    """Short lines on few and many sites, long ones on one and two, with repeated rows and a column named like the operator's own."""
+    pick, long = random.Random(6), " ".join(f"w{i}" for i in range(60))
+    lines = [f"line {i}" for i in range(12)] + [long, long + " b"]
+    rows = [(i, "\n".join(pick.choices(lines[:1 + i % 14], k=4)), f"s{pick.randrange(1 + i % 14)}", "x") for i in range(150)]
+    rows += [rows[5], (900, long + " b", "s1", "x"), (901, None, "s2", "x"), (902, " \n", None, "x")]
+    sites: dict[str, set] = {}
+    first: dict[str, tuple] = {}
+    for i, text, site, _ in rows:
+        for pos, line in enumerate((text or "").split("\n")):
+            if line.strip():
+                sites.setdefault(line, set()).add(site)
+                first[line] = min(first.get(line, (i, pos)), (i, pos))
+    wide = {x for x, on in sites.items() if len(on) >= (2 if len(x.split()) > 50 else 10)}
+    assert 0 < len(wide) < len(sites)
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, part string")
+    got = boilerplate.remove_boilerplate(docs, min_sites=10).select("doc.*").collect()
+    assert len(got) == len(rows)
+    texts = {i: text for i, text, *_ in rows}
+    for r in got:
+        text = texts[r["doc_id"]]
+        left = None if text is None else "\n".join(x for pos, x in enumerate(text.split("\n")) if x not in wide or first[x] == (r["doc_id"], pos))
+        assert r["text"] == left
+
+
+def test_groups_are_the_same_if_places_are_not_broadcast(spark, docs, monkeypatch):
+    small = Counter(map(tuple, jaccard_join.near_duplicates(docs).collect()))
+    monkeypatch.setattr(jaccard_join, "BROADCAST_PLACES", 0)
+    assert Counter(map(tuple, jaccard_join.near_duplicates(docs).collect())) == small
