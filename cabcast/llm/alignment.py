@@ -45,7 +45,7 @@ Windows = list[tuple[bytes, bytes]]
 class Aligner:
     """Aligns texts by a byte-level tokenizer (a) and a piece model (b), which puts a space before each text."""
 
-    def __init__(self, tokenizer: str, model: bytes, remembered: int = 100_000):
+    def __init__(self, tokenizer: str, model: bytes, remembered: int = 60_000):
         self._a, self._b = Encoder(tokenizer, 3 * remembered, plain=True), PieceModel(model, remembered)
         self._spelled = self._a.spelled(), self._b.spelled
         self._sizes = [np.array([len(x) for x in spelled]) for spelled in self._spelled]
