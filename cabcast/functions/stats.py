@@ -50,7 +50,7 @@ def moments(df: DataFrame, columns: list[str]) -> DataFrame:
         for i, c in enumerate(columns)])).alias("m")).select("m.*")
 
 
-def _bin(value: Column) -> Column:
+def coarse_bin(value: Column) -> Column:
     """A number that never falls as the value rises; values that share one differ by less than 0.3 %."""
     return (F.signum(value) * F.floor(F.least(F.log2(1 + F.abs(value)), F.lit(2000.0)) * 256)).cast("int")
 
@@ -63,7 +63,7 @@ def exact_quantiles(values: DataFrame, counts: DataFrame,
     the distinct values of those bins are put in order. So no task holds or
     sorts all values of a column.
     """
-    hist = values.groupBy("column_name", "value").agg(F.count("*").alias("n")).withColumn("bin", _bin(F.col("value")))
+    hist = values.groupBy("column_name", "value").agg(F.count("*").alias("n")).withColumn("bin", coarse_bin(F.col("value")))
     up_to = Window.partitionBy("column_name").orderBy("bin")
     bins = hist.groupBy("column_name", "bin").agg(F.sum("n").alias("total")).withColumn(
         "start", F.sum("total").over(up_to) - F.col("total"))
@@ -117,3 +117,21 @@ def non_null_counts(df: DataFrame) -> DataFrame:
         F.struct(F.lit(f.name).alias("column_name"), F.lit(i + 1).alias("position"),
                  F.col(f.name).alias("non_null"), F.col("_total").alias("total_rows"))
         for i, f in enumerate(fields)])).alias("r")).select("r.*")
+
+
+def distribution_distance(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The largest difference between the cumulative shares of two samples, for each of ``keys``.
+
+    ``counts`` says how often each ``value`` occurs in the samples ``a`` and
+    ``b``. The distance is null if either sample is empty. Running totals are
+    taken over coarse bins first and then within each bin, so no task puts
+    all values of a key in order.
+    """
+    hist = counts.groupBy(*keys, "value").agg(F.sum("a").alias("a"), F.sum("b").alias("b")).withColumn("bin", coarse_bin(F.col("value")))
+    key, inner = Window.partitionBy(*keys), Window.partitionBy(*keys, "bin").orderBy("value")
+    bins = hist.groupBy(*keys, "bin").agg(*[F.sum(x).alias(f"in_{x}") for x in "ab"]).select(
+        *keys, "bin", *[(F.sum(f"in_{x}").over(key.orderBy("bin")) - F.col(f"in_{x}")).alias(f"before_{x}") for x in "ab"],
+        *[F.sum(f"in_{x}").over(key).alias(f"all_{x}") for x in "ab"])
+    share = {x: F.try_divide(F.col(f"before_{x}") + F.sum(x).over(inner), F.col(f"all_{x}")) for x in "ab"}
+    return (hist.join(bins, [*keys, "bin"]).select(*keys, F.abs(share["a"] - share["b"]).alias("gap"))
+            .groupBy(*keys).agg(F.max("gap").alias("distance")))

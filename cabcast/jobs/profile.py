@@ -14,7 +14,7 @@ def profile_non_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_describe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count, mean, deviation, min, quartiles and max of the 17 numeric trip columns."""
+    """Count, mean, deviation, min, quartiles and max of the 16 numeric trip columns."""
     return profile.describe_trips(Inputs(spark, data_dir).records)
 
 

@@ -119,6 +119,20 @@ def spells(payloads: DataFrame, max_gap_seconds: int = SPELL_GAP_SECONDS) -> Dat
         F.max("max_precip").alias("max_precip")).drop("station", "spell")
 
 
+def hourly_weather(payloads: DataFrame, start: dt.datetime = DEFAULT_PERIOD[0], end: dt.datetime = DEFAULT_PERIOD[1]) -> DataFrame:
+    """One row per local clock hour with its own complete reports; hours without any have none and no ``wet``."""
+    reports = staged_reports(payloads).where(complete_report())
+    t = epoch_to_instant(F.col("valid_time_gmt"))
+    weather = (reports.select(local_hour_start(t).alias("hour_start"), "valid_time_gmt",
+                              "precip_hrly")
+               .groupBy("hour_start").agg(
+                   F.count_distinct("valid_time_gmt").alias("reports"),
+                   F.max("precip_hrly").alias("max_precip")))
+    return _hour_spine(payloads.sparkSession, start, end).join(weather, "hour_start", "left").select(
+        "hour_start", F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports"),
+        "max_precip", (F.col("max_precip") > 0).alias("wet"))
+
+
 def hourly_rides_and_weather(trips: DataFrame, payloads: DataFrame,
                              start: dt.datetime = DEFAULT_PERIOD[0],
                              end: dt.datetime = DEFAULT_PERIOD[1]) -> DataFrame:
@@ -132,19 +146,8 @@ def hourly_rides_and_weather(trips: DataFrame, payloads: DataFrame,
     pickup = local_to_instant(F.col("tpep_pickup_datetime"))
     rides = (trips.select(local_hour_start(pickup).alias("hour_start"))
              .groupBy("hour_start").agg(F.count("*").alias("rides")))
-    reports = staged_reports(payloads).where(complete_report())
-    t = epoch_to_instant(F.col("valid_time_gmt"))
-    weather = (reports.select(local_hour_start(t).alias("hour_start"), "valid_time_gmt",
-                              "precip_hrly")
-               .groupBy("hour_start").agg(
-                   F.count_distinct("valid_time_gmt").alias("reports"),
-                   F.max("precip_hrly").alias("max_precip")))
-    hours = _hour_spine(trips.sparkSession, start, end)
-    out = hours.join(rides, "hour_start", "left").join(weather, "hour_start", "left")
-    return out.select(
-        "hour_start", F.coalesce("rides", F.lit(0)).cast("bigint").alias("rides"),
-        F.coalesce("reports", F.lit(0)).cast("bigint").alias("reports"),
-        "max_precip", (F.col("max_precip") > 0).alias("wet"))
+    return hourly_weather(payloads, start, end).join(rides, "hour_start", "left").select(
+        "hour_start", F.coalesce("rides", F.lit(0)).cast("bigint").alias("rides"), "reports", "max_precip", "wet")
 
 
 def corrected_reports(payloads: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ STAGING_TAXI_SCHEMA = StructType([
     StructField("airport_fee", MONEY),
 ])
 
-# The 17 numeric staging columns: all but the two timestamps and the flag.
+# The 16 numeric staging columns: all but the two timestamps and the flag.
 TRIP_NUMERIC_COLUMNS = [
     c for c in STAGING_TRIP_COLUMNS
     if c not in ("tpep_pickup_datetime", "tpep_dropoff_datetime", "store_and_fwd_flag")

@@ -6,7 +6,7 @@ import importlib
 import inspect
 
 MODULES = ["analysis", "matching", "records", "profile", "quality", "weather", "summaries",
-           "loading"]
+           "loading", "demand"]
 
 
 def job(name: str):
