@@ -61,7 +61,9 @@ class Aligner:
         """
         ids = [np.frombuffer(b"".join(x), "<u4").astype(np.int64) for x in zip(*windows)]
         ends = [np.cumsum(sizes[x]) for sizes, x in zip(self._sizes, ids)]
-        every, both = np.union1d(*ends), np.intersect1d(*ends)
+        places = np.sort(np.concatenate(ends), kind="stable")
+        again = places[1:] == places[:-1]
+        every, both = places[np.append(~again, True)], places[1:][again]
         a, b = (x[np.searchsorted(e, every)] for x, e in zip(ids, ends))
         links = (a << 32 | b).tobytes()
         names = [[self._numbers[i] for i in x.tolist()] for x in ids]

@@ -16,6 +16,7 @@ import re
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ _STRETCH = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 _LONGEST_KEPT = 64
 #: Marks that often follow a word, and start no piece with it.
 _MARKS = ",.;:!?"
+#: The score of neighbours that form no piece.
+_NEVER = float("-inf")
 #: Texts handled before their results are passed on.
 _AT_ONCE = 200
 
@@ -111,13 +114,17 @@ class PieceModel:
 
     def merged(self, text: str) -> list[str]:
         """A short text merged pair by pair: the best score first, then the leftmost."""
-        parts = list(text)
-        while True:
-            pairs = [(self._score[x], -i) for i, x in enumerate(map("".join, zip(parts, parts[1:]))) if x in self._score]
-            if not pairs:
-                return parts
-            i = -max(pairs)[1]
+        parts, score = list(text), self._score.get
+        scores = [score(a + b, _NEVER) for a, b in zip(parts, parts[1:])]
+        while scores and (best := max(scores)) > _NEVER:
+            i = scores.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del scores[i]
+            if i:
+                scores[i - 1] = score(parts[i - 1] + parts[i], _NEVER)
+            if i < len(scores):
+                scores[i] = score(parts[i] + parts[i + 1], _NEVER)
+        return parts
 
     def _fits(self, before: str, piece: str) -> bool:
         """Whether merging two neighbours anew leaves them as they are."""
@@ -126,8 +133,12 @@ class PieceModel:
     def split(self, text: str) -> list[str]:
         """The pieces of a text whose characters are all pieces themselves."""
         longest, fits, shorter, width, size = self._matches.iter_long, self.fits, self._shorter, self._width, len(text)
-        found, failed, at, before = [], None, 0, ""
-        piece = next(longest(text[:width]))[1]
+        # Mostly the longest pieces in a row fit. Else the search goes on from the first that doesn't.
+        ahead = [piece for _, piece in longest(text)]
+        found = ahead[:len(list(takewhile(bool, map(fits, ["", *ahead], ahead))))]
+        if len(found) == len(ahead):
+            return found
+        failed, at, before, piece = None, sum(map(len, found)), found[-1] if found else "", ahead[len(found)]
         while True:
             while piece:
                 end = at + len(piece)
