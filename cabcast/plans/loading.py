@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabcast.functions.timeops import epoch_to_instant, local_date
@@ -170,40 +170,48 @@ def trip_batch(batch: DataFrame) -> DataFrame:
     return model.trip_fact_columns(one, ride_id=F.lit(None).cast("bigint"), extra=["_passes"])
 
 
+def _fingerprint() -> Column:
+    """A hash of all that a trip fact says but its ride id, by which copies are told from changed deliveries."""
+    said = [c for c in TRIP_FACT_COLUMNS if c != "ride_id"]
+    return F.xxhash64(*said, *[F.col(c).isNull() for c in said])
+
+
 def merge_trip_batch(wh: Warehouse, batch: DataFrame) -> None:
     """Merge a batch of trip records into ``taxi_facts`` by ``record_id``.
 
     An unseen passing record is inserted with a new id; a seen record is
     replaced by the later delivery and keeps its id; a later delivery that
-    fails removes it. Only the pickup dates present in the batch are read
-    and rewritten.
+    fails removes it. Only the pickup dates present in the batch are read.
+    New trips are appended, and only dates with a trip that a delivery
+    changes or removes are rewritten: copies of a record are usually equal.
     """
     incoming = with_pickup_date(trip_batch(batch))
+    dates = with_pickup_date(model.trip_fact_columns(batch)).select("pickup_date").distinct()
     if not wh.exists("taxi_facts"):
         empty = with_pickup_date(model.trip_facts(batch.where(F.lit(False))))
         wh.replace("taxi_facts", empty, **TRIP_FACT_LAYOUT)
     stored = wh.read("taxi_facts")
-    dates = incoming.select("pickup_date").distinct()
-    touched = stored.join(F.broadcast(dates), "pickup_date", "left_semi")
+    known = (stored.join(F.broadcast(dates), "pickup_date", "left_semi")
+             .select("record_id", F.col("ride_id").alias("_stored_id"),
+                     F.col("pickup_date").alias("_stored_date"), _fingerprint().alias("_stored_as")))
     base = wh.id_base()
-    s = touched.alias("s")
-    b = incoming.alias("b")
-    joined = s.join(b, F.col("s.record_id") == F.col("b.record_id"), "full_outer")
-    from_batch = F.col("b.record_id").isNotNull()
-    keep = (~from_batch) | F.col("b._passes")
     new_id = F.lit(base + 1) + F.monotonically_increasing_id()
-    cols = []
-    for c in TRIP_FACT_COLUMNS:
-        if c == "ride_id":
-            cols.append(F.when(from_batch, F.coalesce(F.col("s.ride_id"), new_id))
-                        .otherwise(F.col("s.ride_id")).alias("ride_id"))
-        else:
-            cols.append(F.when(from_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-    cols.append(F.when(from_batch, F.col("b.pickup_date")).otherwise(F.col("s.pickup_date"))
-                .alias("pickup_date"))
-    merged = frozen(wh, joined.where(keep).select(*cols), "_merge_trips")
-    wh.mark_ids(f"merge={base}", merged.where(F.col("ride_id") > base))
-    wh.replace_partitions("taxi_facts", merged, **TRIP_FACT_LAYOUT, also=dates)
+    is_new = F.col("_stored_date").isNull()
+    changed = ~is_new & (~F.col("_passes") | (F.col("_stored_as") != _fingerprint()))
+    merged = (incoming.join(known, "record_id", "left").where((is_new & F.col("_passes")) | changed)
+              .withColumn("ride_id", F.when(is_new, new_id).otherwise(F.col("_stored_id"))))
+    merged = frozen(wh, merged.drop("_stored_id", "_stored_as"), "_merge_trips")
+    new = merged.where(is_new)
+    wh.mark_ids(f"merge={base}", new)
+
+    changes = merged.where(~is_new)
+    if not changes.isEmpty():
+        rewritten = changes.select(F.explode(F.array("pickup_date", "_stored_date")).alias("pickup_date")).distinct()
+        left = (stored.join(F.broadcast(rewritten), "pickup_date", "left_semi")
+                .join(changes, "record_id", "left_anti"))
+        after = left.unionByName(changes.where("_passes").select(*left.columns))
+        wh.replace_partitions("taxi_facts", frozen(wh, after, "_merge_changes"), **TRIP_FACT_LAYOUT, also=rewritten)
+    wh.append("taxi_facts", new.sortWithinPartitions("pickup_date", "pickup_timestamp"))
 
 
 def merge_trip_deliveries(wh: Warehouse, records: DataFrame, window: str = "7 days") -> None:

@@ -70,6 +70,21 @@ def test_a_failing_redelivery_removes_the_last_trip_of_its_day(spark):
     assert [r[0] for r in wh.read("taxi_facts").select("record_id").collect()] == [2]
 
 
+def test_only_dates_with_changed_trips_are_rewritten(spark):
+    prepare(spark)
+    wh = Warehouse(spark, run_dir(spark, "appended"))
+    first = [trip(1, "2021-01-15T08:00:00"), trip(2, "2021-01-16T08:00:00")]
+    loading.merge_trip_batch(wh, trips(spark, first))
+    files = set(wh.read("taxi_facts").inputFiles())
+    ids = {r["record_id"]: r["ride_id"] for r in wh.read("taxi_facts").collect()}
+    loading.merge_trip_batch(wh, trips(spark, [*first, trip(3, "2021-01-15T09:00:00")]))
+    assert files < set(wh.read("taxi_facts").inputFiles())
+    loading.merge_trip_batch(wh, trips(spark, [trip(1, "2021-01-15T08:00:00", fare=77), trip(4, "2021-01-15T09:30:00")]))
+    rows = {r["record_id"]: r for r in wh.read("taxi_facts").collect()}
+    assert set(rows) == {1, 2, 3, 4} and rows[1]["fare_amount"] == 77
+    assert all(rows[i]["ride_id"] == ids[i] for i in ids) and len({r["ride_id"] for r in rows.values()}) == 4
+
+
 def test_a_rewritten_date_without_pairs_becomes_empty(spark):
     prepare(spark)
     wh = Warehouse(spark, run_dir(spark, "pairs"))
