@@ -224,10 +224,11 @@ def match_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Fold a mixed batch of trips and payloads into the match table.
 
     New reports are stored under the batch id; new passing trips are
-    stored once. The trips to (re)match are all of the batch, also those that
-    a stopped run of it had stored, plus stored trips within an hour of any new report, so a trip held for want of reports,
-    or matched before a corrected report arrived, is matched again against
-    every report known so far. Matches are replaced per record.
+    stored once. Then the stored trips of each pickup date that a trip of the
+    batch has, or that is next to the date of a new report, are matched
+    against every report known so far, and their matches replaced by date. So
+    a trip held for want of reports, or matched before a corrected report
+    arrived, is matched again.
     """
     trips = batch.where(F.col("kind") == "trip").drop("kind")
     payloads = batch.where(F.col("kind") == "weather").select("fetched_at", "observations")
@@ -235,47 +236,30 @@ def match_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
         "batch_id", F.lit(batch_id))
     wh.replace_partitions("match_reports", reports, ["batch_id"])
 
-    one = trips.dropDuplicates(["record_id"]).where(model.amounts_valid())
-    facts = with_pickup_date(model.trip_fact_columns(one, ride_id=F.lit(None).cast("bigint")))
+    facts = with_pickup_date(model.trip_fact_columns(
+        trips.where(model.amounts_valid()), ride_id=F.lit(None).cast("bigint")))
     facts = facts.select(*TRIP_FACT_COLUMNS, "pickup_date")
-    new = facts
+    fact_dates = facts.select("pickup_date").distinct()
+    new = facts.dropDuplicates(["record_id"])
     if wh.exists("match_trips"):
-        stored = wh.read("match_trips").join(F.broadcast(facts.select("pickup_date").distinct()), "pickup_date", "left_semi")
-        new = facts.join(stored.select("record_id"), "record_id", "left_anti")
+        stored = wh.read("match_trips").join(F.broadcast(fact_dates), "pickup_date", "left_semi")
+        new = new.join(stored.select("record_id"), "record_id", "left_anti")
     wh.append("match_trips", frozen(wh, new, "_match_new_trips"), partition_by=["pickup_date"])
 
-    stored_trips = wh.read("match_trips")
-    all_reports = wh.read("match_reports").select(*WEATHER_FACT_COLUMNS)
-    batch_reports = wh.read("match_reports").where(F.col("batch_id") == batch_id)
-    new_reports = batch_reports.select("time_column")
-    # A report can only move trips picked up within an hour of it, so only the
-    # pickup dates next to the new reports' dates are read (partition pruning).
-    near_dates = batch_reports.select(F.explode(F.array(
+    # A report can only move trips picked up within an hour of it.
+    reports = wh.read("match_reports")
+    near_dates = reports.where(F.col("batch_id") == batch_id).select(F.explode(F.array(
         F.date_sub("report_date", 1), F.col("report_date"), F.date_add("report_date", 1)))
-        .alias("pickup_date")).distinct()
-    nearby = stored_trips.join(F.broadcast(near_dates), "pickup_date", "left_semi")
-    touched = timejoin.band(nearby.select("record_id", "pickup_timestamp"), new_reports,
-                            left_time="pickup_timestamp", right_time="time_column",
-                            fields=["time_column"], tolerance_seconds=3600)
-    affected = (touched.select("record_id")
-                .unionByName(facts.select("record_id")).distinct())
-    dates = near_dates.unionByName(facts.select("pickup_date")).distinct()
-    targets = (stored_trips.join(F.broadcast(dates), "pickup_date", "left_semi")
-               .join(affected, "record_id", "left_semi"))
+        .alias("pickup_date"))
+    dates = near_dates.unionByName(fact_dates).distinct()
+    targets = wh.read("match_trips").join(F.broadcast(dates), "pickup_date", "left_semi")
     matched = timejoin.pick(targets.select("record_id", "pickup_timestamp", "pickup_date"),
-                            all_reports, left_time="pickup_timestamp",
+                            reports.select(*WEATHER_FACT_COLUMNS), left_time="pickup_timestamp",
                             right_time="time_column",
                             fields=["time_column", *WEATHER_TIE_ORDER], tolerance_seconds=3600)
-    matched = matched.select("pickup_date", "record_id", "pickup_timestamp", "time_column",
-                             "temperature", "precipitation", "classification")
-    if wh.exists("trip_weather_matches"):
-        dates = matched.select("pickup_date").distinct()
-        kept = (wh.read("trip_weather_matches")
-                .join(F.broadcast(dates), "pickup_date", "left_semi")
-                .join(affected, "record_id", "left_anti"))
-        matched = kept.unionByName(matched.select(*kept.columns))
-    matched = frozen(wh, matched, "_match_merge")
-    wh.replace_partitions("trip_weather_matches", matched, ["pickup_date"])
+    matched = matched.select("record_id", "pickup_timestamp", "time_column",
+                             "temperature", "precipitation", "classification", "pickup_date")
+    wh.replace_partitions("trip_weather_matches", frozen(wh, matched, "_match_merge"), ["pickup_date"])
 
 
 def stream_trip_weather_match(spark: SparkSession, trips: DataFrame, payloads: DataFrame,
