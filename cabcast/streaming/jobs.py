@@ -161,11 +161,11 @@ def monitor_batch(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id: i
     """Per UTC delivery hour of a batch: records, repeats, bad amounts, unknown zones, late.
 
     A row repeats if its record arrived in an earlier batch, or earlier in
-    this one. Repeats come from two aggregates that combine on the map side
-    (rows per record and hour, first delivery per record), so a record
-    delivered very many times never gathers its copies in one task.
-    Results and the ids seen are stored per batch id, so a replayed batch
-    replaces its own rows.
+    this one: the repeats of an hour are its rows less the records first
+    delivered in it. First deliveries combine on the map side, so a record
+    delivered very many times never gathers its copies in one task. They are
+    stored per batch id, as are the results, so a replayed batch replaces its
+    own rows.
     """
     ids = F.broadcast(zones.select(F.col("location_id").alias("_zid")).distinct())
     rows = batch.withColumn("delivery_hour", F.date_trunc("hour", "delivered_at"))
@@ -177,36 +177,31 @@ def monitor_batch(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id: i
         F.col("tpep_pickup_datetime")))) > F.lit(int(late_after.total_seconds()) * 1_000_000)
     hourly = rows.groupBy("delivery_hour").agg(
         F.count("*").alias("records"),
+        F.count("record_id").alias("_identified"),
         F.count_if(model.amounts_suspect()).alias("negative_amount"),
         F.count_if(F.col("fare_amount").isNull() | F.col("total_amount").isNull())
         .alias("missing_amount"),
         F.count_if(F.col("_pu").isNull() | F.col("_do").isNull()).alias("unknown_zone"),
         F.count_if(late).alias("late"))
 
-    per_hour = rows.groupBy("record_id", "delivery_hour").agg(F.count("*").alias("_n"))
-    first = batch.groupBy("record_id").agg(
-        F.date_trunc("hour", F.min("delivered_at")).alias("_first_hour"))
-    picked_up = batch.select("record_id", F.to_date("tpep_pickup_datetime").alias("pickup_date"))
-    if wh.exists("monitor_seen"):
-        # Copies of a record have the same pickup, so only the batch's pickup dates are read.
-        before = (wh.read("monitor_seen").where(F.col("batch_id") < batch_id)
-                  .join(F.broadcast(picked_up.select("pickup_date").distinct()), "pickup_date", "left_semi")
-                  .select("record_id").distinct().withColumn("_seen", F.lit(True)))
-        first = first.join(before, "record_id", "left")
-    else:
-        first = first.withColumn("_seen", F.lit(None).cast("boolean"))
-    first_copy = (F.col("delivery_hour") == F.col("_first_hour")) & F.col("_seen").isNull()
-    repeats = (per_hour.join(first, "record_id")
-               .select("delivery_hour",
-                       (F.col("_n") - F.when(first_copy, 1).otherwise(0)).alias("_r"))
-               .groupBy("delivery_hour").agg(F.sum("_r").alias("repeats")))
-    out = hourly.join(repeats, "delivery_hour", "left").select(
-        "delivery_hour", "records", F.coalesce("repeats", F.lit(0)).alias("repeats"),
+    # Copies of a record have the same pickup, so they meet within its date.
+    seen = (batch.where(F.col("record_id").isNotNull())
+            .groupBy("record_id", F.to_date("tpep_pickup_datetime").alias("pickup_date"))
+            .agg(F.min("delivered_at").alias("first_delivery")).withColumn("batch_id", F.lit(batch_id)))
+    wh.replace_partitions("monitor_seen", seen, ["batch_id", "pickup_date"])
+    stored = wh.read("monitor_seen")
+    own = stored.where(F.col("batch_id") == batch_id)
+    before = (stored.where(F.col("batch_id") < batch_id)
+              .join(F.broadcast(own.select("pickup_date").distinct()), "pickup_date", "left_semi"))
+    firsts = (own.join(before.select("record_id"), "record_id", "left_anti")
+              .groupBy(F.date_trunc("hour", "first_delivery").alias("delivery_hour"))
+              .agg(F.count("*").alias("_firsts")))
+    out = hourly.join(firsts, "delivery_hour", "left").select(
+        "delivery_hour", "records",
+        (F.col("_identified") - F.coalesce("_firsts", F.lit(0))).alias("repeats"),
         "negative_amount", "missing_amount", "unknown_zone", "late")
     wh.replace_partitions("monitor_hourly", out.withColumn("batch_id", F.lit(batch_id)),
                           ["batch_id"])
-    seen = picked_up.distinct().withColumn("batch_id", F.lit(batch_id))
-    wh.replace_partitions("monitor_seen", seen, ["batch_id", "pickup_date"])
 
 
 def stream_quality_monitor(spark: SparkSession, trips: DataFrame, zones: DataFrame,
