@@ -35,11 +35,11 @@ def ingest_trip_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     removed by an anti join on ``record_id`` restricted to the pickup dates
     of the batch, so only those partitions are read.
     """
-    one = batch.dropDuplicates(["record_id"])
-    passing = with_pickup_date(model.trip_fact_columns(
-        one.where(model.amounts_valid()), ride_id=F.lit(None).cast("bigint")))
+    facts = with_pickup_date(model.trip_fact_columns(
+        batch.where(model.amounts_valid()), ride_id=F.lit(None).cast("bigint")))
+    passing = facts.dropDuplicates(["record_id"])
     if wh.exists("taxi_facts"):
-        dates = passing.select("pickup_date").distinct()
+        dates = facts.select("pickup_date").distinct()
         stored = (wh.read("taxi_facts").join(F.broadcast(dates), "pickup_date", "left_semi")
                   .select("record_id"))
         passing = passing.join(stored, "record_id", "left_anti")
@@ -48,7 +48,8 @@ def ingest_trip_batch(wh: Warehouse, batch: DataFrame, batch_id: int) -> None:
     new = frozen(wh, new.select(*TRIP_FACT_COLUMNS, "pickup_date"), "_ingest_batch")
     wh.mark_ids(f"batch={batch_id}", new)
     wh.append("taxi_facts", new, partition_by=["pickup_date"])
-    rejected = one.where(~model.amounts_valid()).withColumn("batch_id", F.lit(batch_id))
+    rejected = (batch.where(~model.amounts_valid()).dropDuplicates(["record_id"])
+                .withColumn("batch_id", F.lit(batch_id)))
     wh.replace_partitions("quarantine_taxi", rejected, ["batch_id"])
 
 
