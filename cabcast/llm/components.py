@@ -16,16 +16,17 @@ def components(edges: DataFrame) -> DataFrame:
     ones, until each component is a star. Chains of any length shrink in a
     number of steps that grows with the logarithm of their length. Smallest
     neighbours come from an aggregate, so a node with very many edges is no
-    single task's work. Self-loops and nulls are ignored.
+    single task's work. Merge joins keep the edges out of the driver's memory.
+    Self-loops and nulls are ignored.
     """
     below = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "edges")
     state = None
     while True:
         both = below.unionByName(below.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.join(least.hint("merge"), "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         parent = large.groupBy("a").agg(F.min("b").alias("m"))
-        small = (large.join(parent, "a").select(F.explode(F.array(
+        small = (large.join(parent.hint("merge"), "a").select(F.explode(F.array(
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct("a", F.col("m").alias("b")))).alias("e"))
             .select("e.*").where("a != b").distinct())
         below = saved(small, "edges")

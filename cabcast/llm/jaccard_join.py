@@ -7,6 +7,9 @@ finds, for each text, those that hold the required number of its n-grams:
 short inverted lists are merged and counted, long ones are only probed for
 the texts that the merge leaves in the running (DivideSkip). Every link is
 checked on the whole sets.
+
+Joins are merge joins, since tables of ids that are small when stored can
+take much of the driver's memory when they are broadcast.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ BANDS, ROWS = 24, 3
 #: Texts of one pack; larger groups are split into pairs of chunks of this size.
 PACK = 1024
 #: Places in packs that are sent to every task, at about 60 bytes each, so that only texts with candidates move.
-BROADCAST_PLACES = 1_000_000
+BROADCAST_PLACES = 100_000
 #: Inverted lists of at least this length may be probed instead of merged.
 LONG = 64
 
@@ -135,14 +138,14 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     same_set = ["n_shingles", "s1", "s2"]
     sets = saved(rows.mapInArrow(summarise, f"doc_id {kind}, n_shingles long, s1 long, s2 long, keys array<long>"), "shingle_sets")
     first = saved(sets.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first")), "equal_sets")
-    keyed = (sets.join(first, same_set).where("doc_id = first").select("doc_id", F.explode("keys").alias("key")).distinct())
+    keyed = (sets.join(first.hint("merge"), same_set).where("doc_id = first").select("doc_id", F.explode("keys").alias("key")).distinct())
     met = keyed.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z")
-    groups = saved(components(keyed.join(met, "key").select("a", F.col("doc_id").alias("b"))), "candidate_groups")
+    groups = saved(components(keyed.join(met.hint("merge"), "key").select("a", F.col("doc_id").alias("b"))), "candidate_groups")
 
     sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / PACK).cast("int").alias("chunks"))
     packs = max(1, 2 * groups.count() // PACK)
     small = F.col("chunks") == 1
-    dealt = (groups.join(sizes, "component")
+    dealt = (groups.join(sizes.hint("merge"), "component")
              .withColumn("chunk", F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)))
              .select("node", "chunk", small.alias("small"),
@@ -150,8 +153,7 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
                      F.least("chunk", "other").alias("i"), F.greatest("chunk", "other").alias("j")))
 
     dealt = saved(dealt, "packs")
-    if dealt.count() <= BROADCAST_PLACES:
-        dealt = F.broadcast(dealt)
+    dealt = dealt.hint("broadcast" if dealt.count() <= BROADCAST_PLACES else "merge")
 
     def search(table: pa.Table) -> pa.Table:
         ids = table.column("node")
@@ -162,6 +164,6 @@ def near_duplicates(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "tex
     links = (dealt.join(rows, dealt["node"] == rows["doc_id"]).select("small", "pack", "i", "j", "node", "chunk", "text")
              .groupBy("small", "pack", "i", "j").applyInArrow(search, f"a {kind}, b {kind}"))
     grouped = components(links)
-    equal = sets.drop("keys").join(first, same_set, "left")
-    return (equal.join(grouped, same(equal["first"], grouped["node"]), "left")
+    equal = sets.drop("keys").join(first.hint("merge"), same_set, "left")
+    return (equal.join(grouped.hint("merge"), same(equal["first"], grouped["node"]), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first", "doc_id").alias("component_id")))

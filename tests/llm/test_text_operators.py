@@ -390,3 +390,8 @@ def test_groups_are_the_same_if_places_are_not_broadcast(spark, docs, monkeypatc
     small = Counter(map(tuple, jaccard_join.near_duplicates(docs).collect()))
     monkeypatch.setattr(jaccard_join, "BROADCAST_PLACES", 0)
     assert Counter(map(tuple, jaccard_join.near_duplicates(docs).collect())) == small
+
+
+def test_groups_are_joined_without_broadcasting_ids(docs):
+    plan = jaccard_join.near_duplicates(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
