@@ -4,8 +4,8 @@ A merge-type model joins the best-scored pair of neighbours again and again.
 The same pieces are found from left to right instead: take the longest piece
 at a place, as an Aho-Corasick automaton gives it, if merging it anew together
 with the piece before it leaves both as they are; else try shorter ones, and
-step back where none fits. Places that led nowhere are marked in a bit field
-and never tried again.
+step back where none fits. Places that led nowhere are marked and never tried
+again. New words of many texts take these steps side by side, as arrays.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ import codecs
 import os
 import re
 import struct
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import takewhile
+from itertools import chain, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,12 @@ SPACE = "▁"
 _STRETCH = re.compile(f"\n|{SPACE}+[^{SPACE}\n]*|[^{SPACE}\n]+")
 #: Stretches of more characters are encoded each time, so that the memory of stretches stays small.
 _LONGEST_KEPT = 64
-#: Marks that often follow a word, and start no piece with it.
-_MARKS = ",.;:!?"
 #: The score of neighbours that form no piece.
 _NEVER = float("-inf")
 #: Texts handled before their results are passed on.
 _AT_ONCE = 200
+#: Pairs of neighbours remembered as fitting or not: two to the power of this, at 8 bytes each.
+_PAIR_BITS = 20
 
 
 def model_file(name: str, folder: str | None = None) -> bytes:
@@ -104,9 +105,23 @@ class PieceModel:
         for x in self._id:
             self._matches.add_word(x, x)
         self._matches.make_automaton()
+        #: Names, lengths and next shorter pieces by id. The id after the last stands for no piece.
+        self._none = len(names)
+        self._names = [*names, ""]
+        self._length, self._next = np.zeros(self._none + 1, np.int64), np.full(self._none + 1, self._none)
+        for x, i in self._id.items():
+            self._length[i], self._next[i] = len(x), self._id.get(self._shorter[x], self._none)
+        self._pairs = np.full(1 << _PAIR_BITS, -1)
+        #: All beginnings of pieces: the number of the one without its last character, with that character, in rising order.
+        begins = sorted({x[:k] for x in self._id for k in range(1, len(x) + 1)}, key=lambda x: (len(x), x))
+        number = {x: i for i, x in enumerate(["", *begins])}
+        self._begins = np.array([number[x[:-1]] << 21 | ord(x[-1]) for x in begins])
+        self._begun = np.array([self._id.get(x, self._none) for x in begins])
+        self._usual = np.zeros(sys.maxunicode + 1, bool)
+        self._usual[[ord(x) for x in self._id if len(x) == 1]] = True
         self._width = max(map(len, self._id))
         self.fits = lru_cache(1 << 17)(self._fits)
-        self._known, self._parts = Memory(remembered), Memory(remembered)
+        self._known = Memory(remembered)
         self._spaced = {i for x, i in self._id.items() if x[0] == SPACE}
         #: The bytes that each id stands for in a text.
         self.spelled = [b"" if library.is_control(i) else " ⁇ ".encode() if library.is_unknown(i)
@@ -156,25 +171,77 @@ class PieceModel:
                 last = found.pop()
                 at, before, piece = at - len(last), found[-1] if found else "", shorter[last]
 
+    def _all_fit(self, before: np.ndarray, piece: np.ndarray) -> np.ndarray:
+        """Whether each pair of neighbours, given by ids, fits."""
+        pairs = before * len(self._names) + piece
+        places = (pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
+        known = self._pairs[places]
+        fit, new = (known & 1).astype(bool), np.flatnonzero(known >> 1 != pairs)
+        if len(new):
+            each, first, again = np.unique(pairs[new], return_index=True, return_inverse=True)
+            found = np.array([self._fits(self._names[x], self._names[y]) for x, y in zip(*(x.tolist() for x in divmod(each, len(self._names))))])
+            self._pairs[places[new[first]]] = each << 1 | found
+            fit[new] = found[again]
+        return fit
+
+    def _longest(self, text: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The longest piece from each of some places in a text of code points."""
+        longest, row, number = np.full(len(at), self._none), np.arange(len(at)), np.zeros(len(at), np.int64)
+        while len(row):
+            sought = number << 21 | text[at]
+            number = np.searchsorted(self._begins[:-1], sought)
+            found = self._begins[number] == sought
+            row, at, number = row[found], at[found] + 1, number[found]
+            piece = self._begun[number]
+            longest[row] = np.where(piece == self._none, longest[row], piece)
+            number += 1
+        return longest
+
+    def _side_by_side(self, stretches: list[str]) -> list[bytes | None]:
+        """The ids of many short stretches; None for one with a character that is no piece."""
+        text = np.frombuffer("\n".join([*stretches, ""]).encode("utf-32-le"), "<u4").astype(np.int64)
+        sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
+        stops = np.cumsum(sizes + 1) - 1
+        starts = stops - sizes
+        usual = np.cumsum(self._usual[text])
+        whole = usual[stops] - usual[starts] + self._usual[text[starts]] == sizes
+
+        # The piece that ends at each place, on the way taken so far.
+        taken, failed = np.full(len(text), self._none), np.zeros(len(text), bool)
+        at, stop = starts[whole], stops[whole]
+        piece = self._longest(text, at)
+        while len(at):
+            end, back = at + self._length[piece], piece == self._none
+            on = ~(back | failed[end])
+            on[on] = self._all_fit(taken[at[on]], piece[on])
+            taken[end[on]] = piece[on]
+            left = at[back]
+            failed[left], piece[back] = True, taken[left]
+            taken[left] = self._none
+            at = np.where(on, end, np.where(back, at - self._length[piece], at))
+            piece = self._next[piece]
+            piece[on] = self._longest(text, at[on])
+            unfinished = at < stop
+            at, piece, stop = at[unfinished], piece[unfinished], stop[unfinished]
+        kept = taken != self._none
+        ids, count = taken[kept].astype("<u4").tobytes(), 4 * np.cumsum(kept)
+        return [ids[i:j] if known else None for i, j, known in zip(count[starts].tolist(), count[stops].tolist(), whole.tolist())]
+
     def _ids(self, text: str) -> bytes:
         """The ids of a text that holds no unknown character or is one."""
         ids = [self._id[x] for x in self.split(text)] if text[0] in self._id else [self._byte[b] for b in text.encode()]
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def _learn(self, stretch: str) -> bytes:
-        """The ids of a new stretch, cut before the marks at its end, or wherever no piece can go on."""
-        word = stretch.rstrip(_MARKS)
-        parts = [word, stretch[len(word):]] if len(word) < len(stretch) else [word]
-        if not self._id.keys() >= set(stretch) or len(parts) == 2 and (word[-1:], parts[1][0]) in self._joined:
-            cuts = [i for i, x in enumerate(zip(stretch, stretch[1:]), 1) if x not in self._joined]
-            parts = [stretch[a:b] for a, b in zip([0, *cuts], [*cuts, len(stretch)])]
-        for x in parts:
-            if self._parts[x] is None:
-                self._parts[x] = self._ids(x) if x else b""
-        ids = b"".join([self._parts[x] for x in parts])
-        if len(stretch) > _LONGEST_KEPT:
-            self._parts.clear()
-        return ids
+    def _apart(self, stretch: str) -> bytes:
+        """The ids of a long or unusual stretch, cut wherever no piece can go on."""
+        cuts = [i for i, x in enumerate(zip(stretch, stretch[1:]), 1) if x not in self._joined]
+        return b"".join([self._ids(stretch[a:b]) for a, b in zip([0, *cuts], [*cuts, len(stretch)])])
+
+    def _learn(self, stretches: list[str]) -> Iterator[tuple[str, bytes]]:
+        """New stretches with their ids."""
+        short = [x for x in stretches if len(x) <= _LONGEST_KEPT]
+        for x, ids in chain(zip(short, self._side_by_side(short) if short else []), ((x, None) for x in stretches if len(x) > _LONGEST_KEPT)):
+            yield x, self._apart(x) if ids is None else ids
 
     @staticmethod
     def _stretches(text: str) -> list[str]:
@@ -190,14 +257,13 @@ class PieceModel:
         them is encoded by itself, and once only while it is remembered.
         """
         known = self._known
-        for text in texts:
+        for i in range(0, len(texts), _AT_ONCE):
             known.age()
-            self._parts.age()
             known[""] = b""
-            stretches = self._stretches(text) if text else []
-            new = [x for x in set(stretches) if known[x] is None]
-            known.update([(x, self._learn(x)) for x in new])
-            yield b"".join([known[x] for x in stretches])
+            split = [self._stretches(x) if x else [] for x in texts[i:i + _AT_ONCE]]
+            new = [x for x in set().union(*split) if known[x] is None]
+            known.update(self._learn(new))
+            yield from [b"".join([known[x] for x in stretches]) for stretches in split]
             for x in new:
                 if len(x) > _LONGEST_KEPT:
                     del known[x]

@@ -50,6 +50,16 @@ def test_letters_without_spaces_need_steps_back(model):
     assert [[int.from_bytes(x[i:i + 4], "little") for i in range(0, len(x), 4)] for (x,) in got] == library.encode(made)
 
 
+def test_new_words_of_many_texts_are_searched_together(model, monkeypatch):
+    """Made-up words, short enough to be searched side by side; only a long one is searched by itself."""
+    library, own, pick, alone = SentencePieceProcessor(model_proto=model), pieces.PieceModel(model), random.Random(5), []
+    monkeypatch.setattr(own, "split", lambda text, split=own.split: (alone.append(text), split(text))[1])
+    made = [" ".join("".join(pick.choices("aeinorsthlducé", k=pick.randrange(1, 30))) for _ in range(20)) for _ in range(300)]
+    made.append("ab" * 100)
+    assert [[int.from_bytes(x[i:i + 4], "little") for i in range(0, len(x), 4)] for x in own.encode(made)] == library.encode(made)
+    assert "".join(alone) == "▁" + made[-1]
+
+
 def test_bytes_that_are_no_text_are_replaced(model):
     library, own, pick = SentencePieceProcessor(model_proto=model), pieces.PieceModel(model), random.Random(4)
     for _ in range(3000):
