@@ -1,15 +1,18 @@
 """Aligning the tokens of two tokenizers over the same texts.
 
-Both tokenizers run over the whole text. Where a token of each ends at the
-same byte and the next one of each starts with a space, the text is cut, so
-it falls into short windows of token ids, mostly words. Windows recur, so the
-alignment of each is worked out once and remembered by its ids.
+Where a single space parts two visible characters, a token of each tokenizer
+ends and the next one starts with the space. The text is cut there, so it falls
+into short windows, mostly words. Windows recur, so the tokens and the alignment
+of each are worked out once, together with those of other new windows, and
+remembered by its text.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +26,10 @@ from cabcast.llm.pieces import Memory, PieceModel
 
 #: Linked id pairs that are broadcast to score texts, at about 40 bytes each; more are joined by a shuffle.
 BROADCAST_PAIRS = 2_000_000
-#: Windows of more bytes of ids are aligned each time, so that the memory of windows stays small.
-_LONGEST_KEPT = 256
+#: Windows of more characters are aligned each time, so that the memory of windows stays small.
+_LONGEST_KEPT = 64
+#: Where windows start, and white space that keeps a space from starting one.
+_ANCHOR, _WIDE = re.compile(r"(?<=\S)(?= \S)"), re.compile(r" (?:\s|\Z)|\s ")
 #: Texts aligned before their results are passed on.
 _AT_ONCE = 200
 _LINKS = pa.struct([("a", pa.int32()), ("b", pa.int32()), ("n", pa.int32())])
@@ -32,25 +37,31 @@ _KINDS = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64()]
 
 
 class Alignment(NamedTuple):
-    """Groups of a window, and its links: for each a pair of ids as one 64-bit number."""
+    """The tokens of a window by each tokenizer, its groups, and its links: for each a pair of ids as one 64-bit number."""
 
+    n_a: int
+    n_b: int
     n_groups: int
     groups: str
     links: bytes
 
 
 Windows = list[tuple[bytes, bytes]]
+#: Stands for a window that a tokenizer spells differently.
+_MISSPELLED = Alignment(0, 0, 0, "", b"")
 
 
 class Aligner:
     """Aligns texts by a byte-level tokenizer (a) and a piece model (b), which puts a space before each text."""
 
-    def __init__(self, tokenizer: str, model: bytes, remembered: int = 60_000):
-        self._a, self._b = Encoder(tokenizer, 3 * remembered, plain=True), PieceModel(model, remembered)
+    def __init__(self, tokenizer: str, model: bytes, remembered: int = 120_000):
+        self._a, self._b = Encoder(tokenizer, plain=True), PieceModel(model, remembered // 8)
         self._spelled = self._a.spelled(), self._b.spelled
         self._sizes = [np.array([len(x) for x in spelled]) for spelled in self._spelled]
-        self._spaced = [np.array([x[:1] == b" " for x in spelled]) for spelled in self._spelled]
-        self._numbers = [str(i) for i in range(max(map(len, self._spelled)))]
+        self._spaced = np.array([x[:1] == b" " for x in self._spelled[0]])
+        self._many = max(map(len, self._spelled))
+        #: Ids as text with each mark that may follow them: within a side, between sides, after a group.
+        self._numbers = [f"{i}{mark}" for mark in ",|;" for i in range(self._many)]
         self._known = Memory(remembered)
 
     def align(self, windows: Windows) -> list[Alignment]:
@@ -66,50 +77,78 @@ class Aligner:
         every, both = places[np.append(~again, True)], places[1:][again]
         a, b = (x[np.searchsorted(e, every)] for x, e in zip(ids, ends))
         links = (a << 32 | b).tobytes()
-        names = [[self._numbers[i] for i in x.tolist()] for x in ids]
-        cuts = [[0, *np.searchsorted(e, both, "right").tolist()] for e in ends]
-        groups = [f"{','.join(names[0][i:j])}|{','.join(names[1][k:m])}"
-                  for i, j, k, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+        stops = [np.searchsorted(e, both, "right") for e in ends]
+        n_a, n_b = (np.diff(x, prepend=0) for x in stops)
+        # In the text of a group, tokens of a come before those of b.
+        places = np.arange(len(ids[0])) + np.repeat(stops[1] - n_b, n_a), np.arange(len(ids[1])) + np.repeat(stops[0], n_b)
+        named = np.empty(sum(map(len, ids)), np.int64)
+        for i, (x, place, stop) in enumerate(zip(ids, places, stops), 1):
+            named[place] = x
+            named[place[stop - 1]] += i * self._many
+        names = [self._numbers[i] for i in named.tolist()]
+        at_name = np.cumsum([0, *(len(a) + len(b) for a, b in windows)]) // 4
         last = ends[0][np.cumsum([len(x) // 4 for x, _ in windows]) - 1]
         at_link, at_group = ([0, *np.searchsorted(x, last, "right").tolist()] for x in (every, both))
-        return [Alignment(h - g, ";".join(groups[g:h]), links[8 * i:8 * j])
-                for g, h, i, j in zip(at_group, at_group[1:], at_link, at_link[1:])]
-
-    def _exact(self, text: str, found: tuple[bytes, bytes]) -> bool:
-        """Whether both tokenizers' tokens spell a text that isn't empty."""
-        whole = (" " + text).encode()
-        return bool(text) and all(b"".join([spelled[i] for i in np.frombuffer(ids, "<u4").tolist()]) == whole
-                                  for spelled, ids in zip(self._spelled, found))
-
-    def _windows(self, found: tuple[bytes, bytes]) -> Windows:
-        """The ids of both tokenizers between the anchors of a text."""
-        ends, anchors = [], []
-        for x, sizes, spaced in zip(found, self._sizes, self._spaced):
-            ids = np.frombuffer(x, "<u4")
-            ends.append(np.cumsum(sizes[ids]))
-            anchors.append(ends[-1][:-1][spaced[ids[1:]]])
-        shared = np.intersect1d(*anchors, assume_unique=True)
-        (a, b), cuts = found, [[0, *(4 * np.searchsorted(e, shared, "right")).tolist(), 4 * len(e)] for e in ends]
-        return [(a[i:j], b[k:m]) for i, j, k, m in zip(cuts[0], cuts[0][1:], cuts[1], cuts[1][1:])]
+        return [Alignment(len(a) // 4, len(b) // 4, h - g, "".join(names[k:m])[:-1], links[8 * i:8 * j])
+                for (a, b), (g, h), (i, j), (k, m) in zip(windows, pairwise(at_group), pairwise(at_link), pairwise(at_name.tolist()))]
+
+    @staticmethod
+    def _windows(text: str) -> list[str]:
+        """A text, with a space before it, cut at its anchors."""
+        whole = " " + text
+        if "\0" in text or _WIDE.search(whole):
+            return _ANCHOR.split(whole)
+        return (" " + text.replace(" ", "\0 ")).split("\0")
+
+    def _encoded(self, windows: list[str]) -> Windows:
+        """The ids of each window by both tokenizers."""
+        # Windows with no space but the first are given to the tokenizer in a row: each starts with the next space.
+        plain = [x for x in windows if x.rfind(" ") == 0 and not (x[1].isspace() or x[-1].isspace())]
+        (row,) = self._a.whole(["".join(plain)])
+        starts = (4 * np.flatnonzero(self._spaced[np.frombuffer(row, "<u4")])).tolist()
+        a = dict(zip(plain, [row[i:j] for i, j in pairwise([*starts, len(row)])], strict=True))
+        rest = [x for x in windows if x not in a]
+        a.update(zip(rest, self._a.whole(rest)))
+        return list(zip([a[x] for x in windows], self._b.encode([x[1:] for x in windows], together=len(windows))))
+
+    def _exact(self, windows: list[str], found: Windows) -> list[bool]:
+        """Whether the tokens of both tokenizers spell each window."""
+        texts = [x.encode() for x in windows]
+        exact = [True] * len(texts)
+        for spelled, sizes, ids in zip(self._spelled, self._sizes, zip(*found)):
+            every = np.frombuffer(b"".join(ids), "<u4")
+            whole = b"".join([spelled[i] for i in every.tolist()])
+            ends = np.append(0, np.cumsum(sizes[every]))[np.cumsum([0, *(len(x) // 4 for x in ids)])].tolist()
+            exact = [so_far and whole[i:j] == text for so_far, (i, j), text in zip(exact, pairwise(ends), texts)]
+        return exact
+
+    def _learn(self, windows: list[str]) -> None:
+        """Remember the alignments of new windows."""
+        found = self._encoded(windows)
+        exact = self._exact(windows, found)
+        self._known.update((x, _MISSPELLED) for x, same in zip(windows, exact) if not same)
+        if any(exact):
+            self._known.update(zip([x for x, same in zip(windows, exact) if same], self.align([x for x, same in zip(found, exact) if same])))
 
     def __call__(self, texts: list[str]) -> Iterator[tuple[int, int, list[Alignment]]]:
         """For each text its number of tokens by both tokenizers and the alignments of its windows.
 
         Zeros and none if the text is empty or a tokenizer spells it differently.
         """
-        for i in range(0, len(texts), 50):
-            some = texts[i:i + 50]
-            found = list(zip(self._a([" " + x for x in some]), self._b.encode(some)))
-            windows = [self._windows(x) if self._exact(text, x) else [] for text, x in zip(some, found)]
-            self._known.age()
-            new = [x for x in set().union(*windows) if self._known[x] is None]
+        known = self._known
+        for i in range(0, len(texts), _AT_ONCE):
+            split = [self._windows(x) if x else [] for x in texts[i:i + _AT_ONCE]]
+            known.age()
+            new = [x for x in set().union(*split) if known[x] is None]
             if new:
-                self._known.update(zip(new, self.align(new)))
-            for (a, b), each in zip(found, windows):
-                yield (len(a) // 4, len(b) // 4, [self._known[x] for x in each]) if each else (0, 0, [])
+                self._learn(new)
+            for windows in split:
+                each = [known[x] for x in windows]
+                n_a = [x.n_a for x in each]
+                yield (sum(n_a), sum([x.n_b for x in each]), each) if all(n_a) else (0, 0, [])
             for x in new:
-                if len(x[0]) > _LONGEST_KEPT:
-                    del self._known[x]
+                if len(x) > _LONGEST_KEPT:
+                    del known[x]
 
 
 @lru_cache(1)

@@ -58,7 +58,7 @@ class Encoder:
         seen = self._tokenizer.normalizer.normalize_str(" Ab") if self._tokenizer.normalizer else " Ab"
         shown = self._tokenizer.pre_tokenizer.pre_tokenize_str(seen)[-1][0]
         self._mark, self._lowers = shown[:-2], shown.endswith("ab")
-        apart, joined = self._encode(["a", "a" + _SPACES + " a"])
+        apart, joined = self.whole(["a", "a" + _SPACES + " a"])
         self._drops = joined == 2 * apart
         self._lead = "" if self._drops else " "
         self._known: dict[str, bytes | None] = {"": b""}
@@ -68,7 +68,8 @@ class Encoder:
         body = stretch[1:] if stretch[0] == " " else stretch
         return bool(body) and not (body[0].isspace() or body[-1].isspace())
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
+    def whole(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, encoded in one go and not remembered."""
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.asarray(x.ids, "<u4").tobytes() for x in found]
 
@@ -98,9 +99,9 @@ class Encoder:
                 continue
             marks = x[len(word):]
             if marks not in known:
-                known[marks] = self._encode([marks])[0]
+                known[marks] = self.whole([marks])[0]
             known[x] = ids + known[marks]
-        for x, ids in zip(rest, self._encode(rest if self._drops else [x.removeprefix("\0") for x in rest])):
+        for x, ids in zip(rest, self.whole(rest if self._drops else [x.removeprefix("\0") for x in rest])):
             known[x] = ids if self._drops or x[0] == "\0" or self._safe(x) else None
 
     def spelled(self) -> list[bytes]:
@@ -135,7 +136,7 @@ class Encoder:
         for text, parts in zip(texts, split):
             ids = [known[x] for x in parts]
             whole = None in ids or "\0" in text
-            yield self._encode([text])[0] if whole else b"".join(ids)
+            yield self.whole([text])[0] if whole else b"".join(ids)
 
 
 _encoders: dict[int, Encoder] = {}

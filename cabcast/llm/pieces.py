@@ -250,17 +250,18 @@ class PieceModel:
             return _STRETCH.findall(SPACE + text.replace(" ", SPACE))
         return (SPACE + text.replace(" ", "\0" + SPACE).replace("\n", "\0\n\0")).split("\0")
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: list[str], together: int = _AT_ONCE) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers.
 
         No piece goes on past a space or line break, so each stretch between
-        them is encoded by itself, and once only while it is remembered.
+        them is encoded by itself, and once only while it is remembered. New
+        stretches of so many texts are searched ``together``.
         """
         known = self._known
-        for i in range(0, len(texts), _AT_ONCE):
+        for i in range(0, len(texts), together):
             known.age()
             known[""] = b""
-            split = [self._stretches(x) if x else [] for x in texts[i:i + _AT_ONCE]]
+            split = [self._stretches(x) if x else [] for x in texts[i:i + together]]
             new = [x for x in set().union(*split) if known[x] is None]
             known.update(self._learn(new))
             yield from [b"".join([known[x] for x in stretches]) for stretches in split]

@@ -115,6 +115,15 @@ def test_alignment_links_all_overlaps(spark, model, texts):
         assert r["n_best"] == sum(n for x, n in links.items() if counts[x] == most[x[0]])
 
 
+def test_known_windows_need_no_tokenizer(model):
+    own = alignment.Aligner(definition("byte_bpe_50k.json"), model)
+    texts = ["the river runs", "a ▁ river", "a  river"]
+    first = list(own(texts))
+    own._a = own._b = None
+    assert list(own([*texts, "runs the river"])) == [*first, (3, 3, [own._known[x] for x in (" runs", " the", " river")])]
+    assert first[1] == (0, 0, []) and len(first[2][2]) == 1
+
+
 def test_pairs_too_many_to_broadcast_give_the_same_scores(spark, model, monkeypatch):
     column = alignment.alignment(F.col("text"), definition("byte_bpe_50k.json"), model)
     rows = docs(spark, ["a river", "the rivers", None, "a river"]).select("doc_id", column.alias("found")).select("doc_id", "found.*")
