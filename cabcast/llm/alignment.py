@@ -37,7 +37,7 @@ _KINDS = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64()]
 
 
 class Alignment(NamedTuple):
-    """The tokens of a window by each tokenizer, its groups, and its links: for each a pair of ids as one 64-bit number."""
+    """The number of tokens by each tokenizer, the groups, and the links: for each a pair of ids as one 64-bit number."""
 
     n_a: int
     n_b: int
@@ -47,15 +47,15 @@ class Alignment(NamedTuple):
 
 
 Windows = list[tuple[bytes, bytes]]
-#: Stands for a window that a tokenizer spells differently.
-_MISSPELLED = Alignment(0, 0, 0, "", b"")
+#: Stands for a text without tokens, or one that a tokenizer spells differently.
+_NO_TOKENS = Alignment(0, 0, 0, "", b"")
 
 
 class Aligner:
     """Aligns texts by a byte-level tokenizer (a) and a piece model (b), which puts a space before each text."""
 
-    def __init__(self, tokenizer: str, model: bytes, remembered: int = 120_000):
-        self._a, self._b = Encoder(tokenizer, plain=True), PieceModel(model, remembered // 8)
+    def __init__(self, tokenizer: str, model: bytes, remembered: int = 250_000):
+        self._a, self._b = Encoder(tokenizer, plain=True), PieceModel(model, remembered // 16)
         self._spelled = self._a.spelled(), self._b.spelled
         self._sizes = [np.array([len(x) for x in spelled]) for spelled in self._spelled]
         self._spaced = np.array([x[:1] == b" " for x in self._spelled[0]])
@@ -109,7 +109,11 @@ class Aligner:
         a = dict(zip(plain, [row[i:j] for i, j in pairwise([*starts, len(row)])], strict=True))
         rest = [x for x in windows if x not in a]
         a.update(zip(rest, self._a.whole(rest)))
-        return list(zip([a[x] for x in windows], self._b.encode([x[1:] for x in windows], together=len(windows))))
+        words = [x for x in plain if "\n" not in x]
+        b = dict(zip(words, self._b.words([x[1:] for x in words])))
+        rest = [x for x in windows if x not in b]
+        b.update(zip(rest, self._b.encode([x[1:] for x in rest], together=max(1, len(rest)))))
+        return [(a[x], b[x]) for x in windows]
 
     def _exact(self, windows: list[str], found: Windows) -> list[bool]:
         """Whether the tokens of both tokenizers spell each window."""
@@ -126,15 +130,12 @@ class Aligner:
         """Remember the alignments of new windows."""
         found = self._encoded(windows)
         exact = self._exact(windows, found)
-        self._known.update((x, _MISSPELLED) for x, same in zip(windows, exact) if not same)
+        self._known.update((x, _NO_TOKENS) for x, same in zip(windows, exact) if not same)
         if any(exact):
             self._known.update(zip([x for x, same in zip(windows, exact) if same], self.align([x for x, same in zip(found, exact) if same])))
 
-    def __call__(self, texts: list[str]) -> Iterator[tuple[int, int, list[Alignment]]]:
-        """For each text its number of tokens by both tokenizers and the alignments of its windows.
-
-        Zeros and none if the text is empty or a tokenizer spells it differently.
-        """
+    def __call__(self, texts: list[str]) -> Iterator[Alignment]:
+        """The alignment of each text. It has no tokens if the text is empty or a tokenizer spells it differently."""
         known = self._known
         for i in range(0, len(texts), _AT_ONCE):
             split = [self._windows(x) if x else [] for x in texts[i:i + _AT_ONCE]]
@@ -143,9 +144,8 @@ class Aligner:
             if new:
                 self._learn(new)
             for windows in split:
-                each = [known[x] for x in windows]
-                n_a = [x.n_a for x in each]
-                yield (sum(n_a), sum([x.n_b for x in each]), each) if all(n_a) else (0, 0, [])
+                n_a, n_b, n_groups, groups, links = zip(*[known[x] for x in windows] or [_NO_TOKENS])
+                yield Alignment(sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), b"".join(links)) if all(n_a) else _NO_TOKENS
             for x in new:
                 if len(x) > _LONGEST_KEPT:
                     del known[x]
@@ -179,10 +179,9 @@ def alignment(text: Column, tokenizer: str, model: bytes) -> Column:
 
     def part(texts: pa.Array) -> pa.Array:
         rows, pairs = [], []
-        for n_a, n_b, windows in aligner(tokenizer, model)([x or "" for x in texts.to_pylist()]):
-            links = np.frombuffer(b"".join([x.links for x in windows]), np.int64)
-            pairs.append(np.unique(links, return_counts=True))
-            rows.append((n_a, n_b, sum([x.n_groups for x in windows]), ";".join([x.groups for x in windows]), len(links)))
+        for found in aligner(tokenizer, model)([x or "" for x in texts.to_pylist()]):
+            pairs.append(np.unique(np.frombuffer(found.links, np.int64), return_counts=True))
+            rows.append((*found[:4], len(found.links) // 8))
         keys, counts = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*pairs) if pairs else ([], [])))
         links = pa.StructArray.from_arrays([pa.array(x.astype(np.int32)) for x in (keys >> 32, keys & 0xFFFFFFFF, counts)],
                                            fields=list(_LINKS))

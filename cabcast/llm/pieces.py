@@ -250,6 +250,11 @@ class PieceModel:
             return _STRETCH.findall(SPACE + text.replace(" ", SPACE))
         return (SPACE + text.replace(" ", "\0" + SPACE).replace("\n", "\0\n\0")).split("\0")
 
+    def words(self, words: list[str]) -> list[bytes]:
+        """The ids of words that hold no white space, each with a space put before it. They are not remembered."""
+        found = dict(self._learn([SPACE + x for x in words]))
+        return [found[SPACE + x] for x in words]
+
     def encode(self, texts: list[str], together: int = _AT_ONCE) -> Iterator[bytes]:
         """The ids of each text, as little-endian unsigned 32-bit numbers.
 

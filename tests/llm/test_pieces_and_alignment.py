@@ -120,8 +120,9 @@ def test_known_windows_need_no_tokenizer(model):
     texts = ["the river runs", "a ▁ river", "a  river"]
     first = list(own(texts))
     own._a = own._b = None
-    assert list(own([*texts, "runs the river"])) == [*first, (3, 3, [own._known[x] for x in (" runs", " the", " river")])]
-    assert first[1] == (0, 0, []) and len(first[2][2]) == 1
+    *again, turned = own([*texts, "runs the river"])
+    assert again == first and first[1].n_a == 0 < first[2].n_a
+    assert sorted(turned.groups.split(";")) == sorted(first[0].groups.split(";"))
 
 
 def test_pairs_too_many_to_broadcast_give_the_same_scores(spark, model, monkeypatch):
