@@ -3,22 +3,18 @@
 Every query keeps its progress in a checkpoint folder and writes through
 sinks that tolerate a replayed micro-batch: ``foreachBatch`` handlers are
 idempotent (anti-joins against what is stored, or partitions keyed by the
-batch id replaced rather than appended), and the file sink of the hourly
-counter commits each batch once through its own log. A stopped query
-restarted on the same checkpoint therefore ends with the same rows.
+batch id replaced rather than appended). A stopped query restarted on the same
+checkpoint therefore ends with the same rows.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from cabcast.functions.timeops import local_hour_start, local_to_instant
+from cabcast.functions.timeops import local_to_instant, wall_hour_start
 from cabcast.plans import model
 from cabcast.operators import timejoin
 from cabcast.plans.loading import frozen, merge_weather_batch
@@ -83,78 +79,72 @@ def stream_weather_ingest(spark: SparkSession, payloads: DataFrame, wh: Warehous
 HOURLY_SCHEMA = "hour_start timestamp, rides bigint"
 
 
+def count_hours_batch(batch: DataFrame, batch_id: int, sink: str, held: str, late_s: int) -> None:
+    """Emit the hours that close with a batch; hold the on-time records of hours still open.
+
+    An hour's records are counted together when it closes, so only records of
+    open hours are carried from batch to batch, however many have arrived.
+    What a batch holds replaces what the batch before the last one held; a
+    replayed batch finds its predecessor's records unchanged and writes its
+    own outputs again.
+    """
+    spark = batch.sparkSession
+    batch = batch.persist()
+    second = 1_000_000
+    before, after = f"{held}/{(batch_id - 1) % 2}", f"{held}/{batch_id % 2}"
+    closes = F.unix_micros("hour_start") + F.lit((3600 + late_s) * second)
+    arrived = F.unix_micros("delivered_at")
+
+    hours = (batch.groupBy("hour_start")
+             .agg(F.count_if(arrived > closes).alias("too_late"), F.max(arrived).alias("newest"))
+             .coalesce(1).persist())
+    (hours.where(F.col("too_late") > 0).select("hour_start", "too_late")
+     .write.mode("overwrite").parquet(f"{sink}_too_late/batch_id={batch_id}"))
+    newest = hours.agg(F.max("newest")).first()[0]
+    hours.unpersist()
+
+    on_time = batch.where(arrived <= closes).select("record_id", "hour_start")
+    clock = None
+    if batch_id > 0:
+        clock = spark.read.schema("clock bigint").parquet(f"{before}/clock").first()[0]
+        if clock is not None:
+            on_time = on_time.where(closes > clock)
+        on_time = on_time.unionByName(spark.read.schema(on_time.schema).parquet(f"{before}/records"))
+    if newest is not None:
+        passed = newest - (3600 + late_s) * second
+        clock = passed if clock is None else max(clock, passed)
+    closed = closes <= F.lit(clock).cast("bigint")
+
+    (on_time.where(closed).groupBy("record_id").agg(F.min("hour_start").alias("hour_start"))
+     .groupBy("hour_start").agg(F.count("*").alias("rides")).coalesce(1)
+     .write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}"))
+    on_time.where(~closed).write.mode("overwrite").parquet(f"{after}/records")
+    (spark.range(1).select(F.lit(clock).cast("bigint").alias("clock")).coalesce(1)
+     .write.mode("overwrite").parquet(f"{after}/clock"))
+    batch.unpersist()
+
+
 def stream_hourly_rides(spark: SparkSession, trips: DataFrame, sink: str, checkpoint: str,
-                        lateness: dt.timedelta = dt.timedelta(hours=6),
-                        state_partitions: int | None = None) -> DataFrame:
+                        lateness: dt.timedelta = dt.timedelta(hours=6)) -> DataFrame:
     """Pickups per local clock hour, each hour emitted once it closes.
 
     The arrival clock is ``delivered_at``. A record counts if its amounts
     are valid and it arrives by its hour's end plus ``lateness``; copies of
     a record count once. Records arriving later are counted per hour in a
-    side output (``<sink>_too_late``). The watermark trails the arrival
-    clock by the lateness plus an hour, the longest a copy of an on-time
-    record can follow its first delivery, so duplicate state is dropped
-    only when no on-time copy can still come. The watermark follows the
-    arrival times of records with valid amounts: Spark evaluates filters on
-    other columns before the watermark.
+    side output (``<sink>_too_late``). Closing trails the newest arrival with
+    valid amounts by the lateness plus an hour, so files may land out of order
+    by that much.
     """
     late_s = int(lateness.total_seconds())
-
-    def count_until_close(key, batches: Iterator[pd.DataFrame], state):
-        # Defined inside so the task ships it by value, without importing this package.
-        if state.hasTimedOut:
-            (rides,) = state.get
-            state.remove()
-            yield pd.DataFrame({"hour_start": [key[0]], "rides": [rides]})
-            return
-        n = 0
-        close_ms = None
-        for pdf in batches:
-            n += len(pdf)
-            close_ms = int(pdf["close_ms"].max())
-        rides = (state.get[0] if state.exists else 0) + n
-        state.update((rides,))
-        state.setTimeoutTimestamp(max(close_ms, state.getCurrentWatermarkMs() + 1))
-
-    pickup = local_to_instant(F.col("tpep_pickup_datetime"))
-    clocked = trips.withWatermark("delivered_at", f"{late_s + 3600} seconds")
-    marked = (clocked.where(model.amounts_valid())
-              .select("record_id", "delivered_at", local_hour_start(pickup).alias("hour_start"))
-              .withColumn("close_at", F.col("hour_start")
-                          + F.make_dt_interval(secs=F.lit(3600 + late_s))))
-    on_time = marked.where(F.col("delivered_at") <= F.col("close_at"))
-    too_late = marked.where(F.col("delivered_at") > F.col("close_at"))
-
-    counted = (on_time.dropDuplicatesWithinWatermark(["record_id"])
-               .select("delivered_at", "hour_start",
-                       (F.unix_micros("close_at") / 1000).cast("long").alias("close_ms"))
-               .groupBy("hour_start")
-               .applyInPandasWithState(count_until_close, HOURLY_SCHEMA, "rides long",
-                                       "append", GroupStateTimeout.EventTimeTimeout))
-    # A stateful query keeps the partition count of its first start in its
-    # checkpoint; size it for the state (hours open and record ids within the
-    # lateness), by default with one partition for each core of the cluster.
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions or spark.sparkContext.defaultParallelism))
-    try:
-        main = (counted.writeStream.format("parquet").outputMode("append")
-                .option("path", sink).option("checkpointLocation", f"{checkpoint}/hourly")
-                .trigger(availableNow=True).start())
-    finally:
-        spark.conf.set(key, before)
-
-    def side(batch: DataFrame, batch_id: int) -> None:
-        (batch.groupBy("hour_start").agg(F.count("*").alias("too_late"))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{sink}_too_late/batch_id={batch_id}"))
-
-    late_query = (too_late.writeStream.foreachBatch(side)
-                  .option("checkpointLocation", f"{checkpoint}/too_late")
-                  .trigger(availableNow=True).start())
-    run_to_end(main)
-    run_to_end(late_query)
-    return spark.read.schema(HOURLY_SCHEMA).parquet(sink)
+    marked = (trips.where(model.amounts_valid())
+              .select("record_id", "delivered_at",
+                      wall_hour_start(F.col("tpep_pickup_datetime")).alias("hour_start")))
+    query = (marked.writeStream
+             .foreachBatch(lambda b, i: count_hours_batch(b, i, sink, f"{checkpoint}/held", late_s))
+             .option("checkpointLocation", f"{checkpoint}/hourly")
+             .trigger(availableNow=True).start())
+    run_to_end(query)
+    return spark.read.schema(HOURLY_SCHEMA).parquet(sink).select("hour_start", "rides")
 
 
 def monitor_batch(wh: Warehouse, zones: DataFrame, batch: DataFrame, batch_id: int,

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from builders import payloads, report, trip, trips, zones
 from cabcast.functions.stats import describe
-from cabcast.functions.timeops import calendar_fields, local_to_instant
+from cabcast.functions.timeops import (calendar_fields, local_hour_start, local_to_instant,
+                                       wall_hour_start)
 from cabcast.plans import analysis, matching, model, quality, weather_audit
 from cabcast.plans.profile import weather_columns_without_nulls
 from cabcast.plans.zones import lookup_anomalies
@@ -241,3 +242,12 @@ def test_trailing_window_ends_and_repeats(spark):
     got = {r["record_id"]: (r["max_precip_3h"], r["reports_3h"], r["wet_3h"]) for r in
            matching.precipitation_last_3h(facts, model.weather_facts(w)).collect()}
     assert got == {1: (0.5, 3, True), 2: (None, 0, None)}
+
+
+def test_wall_hour_starts_agree_across_clock_changes(spark):
+    prepare(spark)
+    wall = (spark.range(2 * 366 * 48).select((F.lit(1577836800 + 754) + F.col("id") * 1800).alias("s"))
+            .select(F.timestamp_seconds("s").cast("timestamp_ntz").alias("wall")))
+    differ = wall.where(~wall_hour_start(F.col("wall")).eqNullSafe(
+        local_hour_start(local_to_instant(F.col("wall")))))
+    assert differ.count() == 0
